@@ -160,7 +160,7 @@ def leaving_employer_ids(directory: DataFrame, employers: DataFrame, states=LEAV
 
 def _exclude(audience: DataFrame, ids: DataFrame) -> DataFrame:
     # Anti-join, never NOT IN: a null in the list must not empty the audience.
-    return audience.join(ids, "member_id", "left_anti")
+    return audience.join(ids, "member_id", "left_anti").select(*audience.columns)
 
 
 def exclude_deceased(audience: DataFrame, deceased: DataFrame, as_of) -> DataFrame:
