@@ -68,3 +68,107 @@ def preapproval_conversion_job(spark: SparkSession, base_dir: str, period: int =
     g = cohort.join(converted, "member_id", "left").groupBy("segment", "preapproved").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_contacted"), F.count_if(F.col("conv").isNotNull()).cast("bigint").alias("n_converted"))
     return g.withColumn("conversion_rate", F.col("n_converted").cast("double") / F.col("n_contacted").cast("double"))
+
+
+# --- reference SQL (DuckDB) of the placement reports --------------------------------------------
+
+from campaign_lens.plans import sqltext as _q  # noqa: E402
+
+_MERGED = _q.merged_contacts()
+_OFFICE = _q.key("trim(eco_oficina_colocacion)")
+
+
+def _attributed(window_days: int = 30) -> str:
+    return f"""(
+  SELECT p.eco_cmp_id, p.eco_nom_rut, p.eco_canal, {_q.member_id('p.eco_nom_rut')} AS member_id,
+         CASE WHEN m.member_id IS NULL THEN 'no_contact'
+              WHEN NOT coalesce(m.gst_enviado, false) THEN 'not_sent'
+              WHEN p.eco_fecha_colocacion IS NULL OR m.gst_fecha IS NULL THEN 'undated'
+              WHEN p.eco_fecha_colocacion < m.gst_fecha THEN 'before_contact'
+              WHEN CAST(p.eco_fecha_colocacion AS DATE) - CAST(m.gst_fecha AS DATE) > {window_days} THEN 'outside_window'
+              ELSE 'attributed' END AS label,
+         p.eco_monto_credito_neto, p.eco_monto_credito_bruto, {_q.key('trim(p.eco_canal)')} AS channel
+  FROM placements p LEFT JOIN {_MERGED} m
+    ON m.gst_cmp_id = p.eco_cmp_id AND m.member_id = {_q.member_id('p.eco_nom_rut')} AND m.gst_canal = {_q.key('trim(p.eco_canal)')}
+)"""
+
+
+ATTRIBUTE_PLACEMENTS_SQL = f"""
+SELECT eco_cmp_id, eco_nom_rut, eco_canal, member_id, label, eco_monto_credito_neto FROM {_attributed()}
+"""
+
+MEASURE_CAMPAIGNS_SQL = f"""
+WITH s AS (SELECT gst_cmp_id, gst_canal, count(*) FILTER (WHERE gst_enviado) AS sent FROM {_MERGED} GROUP BY 1, 2),
+w AS (SELECT eco_cmp_id AS gst_cmp_id, channel AS gst_canal, count(*) AS n, sum(eco_monto_credito_neto) AS net,
+             sum(eco_monto_credito_bruto) AS gross FROM {_attributed()} WHERE label = 'attributed' GROUP BY 1, 2)
+SELECT s.gst_cmp_id, s.gst_canal, s.sent, coalesce(w.n, 0) AS attributed_loans,
+       CASE WHEN s.sent <> 0 THEN CAST(coalesce(w.n, 0) AS DOUBLE) / s.sent END AS conversion_rate,
+       CAST(coalesce(w.net, 0) AS DECIMAL(25, 2)) AS net_total, CAST(coalesce(w.gross, 0) AS DECIMAL(25, 2)) AS gross_total
+FROM s LEFT JOIN w USING (gst_cmp_id, gst_canal)
+"""
+
+PLACEMENT_TERMS_SQL = f"""
+SELECT {_OFFICE} AS office, count(*) AS n_loans, CAST(sum(eco_monto_credito_neto) AS DECIMAL(25, 2)) AS net_total,
+       CAST(sum(eco_monto_credito_bruto) AS DECIMAL(25, 2)) AS gross_total,
+       CAST(sum(eco_monto_credito_bruto - eco_monto_credito_neto) AS DECIMAL(25, 2)) AS spread_total,
+       avg(eco_plazo) AS mean_term,
+       CASE WHEN sum(eco_monto_credito_neto) FILTER (WHERE eco_tasa IS NOT NULL) <> 0
+            THEN CAST(sum(eco_tasa * eco_monto_credito_neto) AS DOUBLE)
+                 / CAST(sum(eco_monto_credito_neto) FILTER (WHERE eco_tasa IS NOT NULL) AS DOUBLE) END AS weighted_rate
+FROM placements GROUP BY 1
+"""
+
+_LAGS = f"""(SELECT {_OFFICE} AS office, eco_fecha_desembolso IS NOT NULL AS disbursed,
+          CAST(eco_fecha_desembolso AS DATE) - CAST(eco_fecha_colocacion AS DATE) AS lag FROM placements)"""
+
+DISBURSEMENT_LAG_SQL = f"""
+SELECT office, count(*) AS n_loans, count(*) FILTER (WHERE disbursed) AS n_disbursed, count(*) FILTER (WHERE NOT disbursed) AS n_pending,
+       avg(lag) AS mean_lag_days, CAST(quantile_cont(lag, 0.5) AS DOUBLE) AS median_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM {_LAGS} GROUP BY 1
+"""
+
+RANK_EXECUTIVES_SQL = f"""
+WITH p AS (SELECT {_OFFICE} AS office, {_q.member_id('eco_rut_ejecutivo')} AS executive_id, eco_nombre_ejecutivo, eco_monto_credito_neto
+           FROM placements),
+e AS (SELECT office, executive_id, CAST(coalesce(sum(eco_monto_credito_neto), 0) AS DECIMAL(25, 2)) AS net_total,
+             min(eco_nombre_ejecutivo) AS executive_name
+      FROM p WHERE office IS NOT NULL AND executive_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY office ORDER BY net_total DESC, executive_id) AS rank,
+             sum(net_total) OVER (PARTITION BY office) AS total FROM e)
+SELECT office, CAST(rank AS INTEGER) AS rank, executive_id, executive_name, net_total,
+       CASE WHEN total <> 0 THEN CAST(net_total AS DOUBLE) / CAST(total AS DOUBLE) END AS share
+FROM r WHERE rank <= 3
+"""
+
+FIRST_TOUCH_ATTRIBUTION_SQL = f"""
+WITH m AS {_MERGED},
+l AS (SELECT eco_cmp_id, {_q.member_id('eco_nom_rut')} AS member_id, eco_fecha_colocacion, eco_monto_credito_neto,
+             row_number() OVER () AS loan FROM placements),
+t AS (SELECT l.loan, m.gst_canal, row_number() OVER (PARTITION BY l.loan ORDER BY m.gst_fecha, m.gst_canal) AS rn
+      FROM l JOIN m ON m.gst_cmp_id = l.eco_cmp_id AND m.member_id = l.member_id
+      WHERE m.gst_enviado AND m.gst_fecha IS NOT NULL AND m.gst_fecha <= l.eco_fecha_colocacion)
+SELECT l.eco_cmp_id, coalesce(t.gst_canal, 'NONE') AS credited_channel, count(*) AS n_loans,
+       CAST(coalesce(sum(l.eco_monto_credito_neto), 0) AS DECIMAL(25, 2)) AS net_total
+FROM l LEFT JOIN t ON t.loan = l.loan AND t.rn = 1 GROUP BY 1, 2
+"""
+
+OFFICE_MONTHLY_PLACEMENTS_SQL = f"""
+WITH g AS (SELECT {_OFFICE} AS office, year(eco_fecha_colocacion) * 100 + month(eco_fecha_colocacion) AS month, count(*) AS n_loans,
+                  CAST(coalesce(sum(eco_monto_credito_neto), 0) AS DECIMAL(25, 2)) AS net_total
+           FROM placements WHERE eco_fecha_colocacion IS NOT NULL GROUP BY 1, 2)
+SELECT office, CAST(month AS INTEGER) AS month, n_loans, net_total,
+       CAST(sum(net_total) OVER (PARTITION BY office, month // 100 ORDER BY month) AS DECIMAL(25, 2)) AS ytd_net
+FROM g
+"""
+
+PREAPPROVAL_CONVERSION_SQL = f"""
+WITH june AS (SELECT cmp_id FROM campaigns WHERE {_q.int_date('cmp_fecha_inicio')} BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'),
+sent AS (SELECT DISTINCT gst_cmp_id AS cmp_id, member_id FROM {_MERGED} WHERE gst_enviado AND gst_cmp_id IN (SELECT cmp_id FROM june)),
+placed AS (SELECT DISTINCT eco_cmp_id AS cmp_id, {_q.member_id('eco_nom_rut')} AS member_id FROM placements
+           WHERE eco_cmp_id IN (SELECT cmp_id FROM june)),
+conv AS (SELECT DISTINCT s.member_id FROM sent s JOIN placed p USING (cmp_id, member_id)),
+cohort AS (SELECT * FROM {_q.snapshot('Periodo = 202406')} WHERE member_id IN (SELECT member_id FROM sent))
+SELECT segment, preapproved, count(*) AS n_contacted, count(conv.member_id) AS n_converted,
+       CAST(count(conv.member_id) AS DOUBLE) / count(*) AS conversion_rate
+FROM cohort LEFT JOIN conv USING (member_id) GROUP BY 1, 2
+"""

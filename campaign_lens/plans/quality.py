@@ -88,3 +88,146 @@ def id_key_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def email_identity_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of members connected through shared e-mail addresses."""
     return K.email_identity_clusters(load_table(spark, base_dir, "member_directory"))
+
+
+# --- reference SQL (DuckDB) of the data-quality reports -----------------------------------------
+
+from campaign_lens.plans import sqltext as _q  # noqa: E402
+
+TYPED_SCAN_SQL = """
+SELECT gst_cmp_id, gst_nom_rut, gst_canal, gst_fecha, gst_enviado, gst_recibido, gst_abierto, gst_click, gst_desuscrito
+FROM contacts
+"""
+
+PAD_FIXED_CHAR_SQL = """
+SELECT gst_cmp_id,
+  CASE WHEN length(gst_nom_rut) <= 10 THEN gst_nom_rut WHEN length(rtrim(gst_nom_rut)) >= 10 THEN rtrim(gst_nom_rut)
+       ELSE substr(gst_nom_rut, 1, 10) END AS gst_nom_rut,
+  CASE WHEN length(gst_canal) <= 5 THEN gst_canal WHEN length(rtrim(gst_canal)) >= 5 THEN rtrim(gst_canal)
+       ELSE substr(gst_canal, 1, 5) END AS gst_canal,
+  gst_fecha, gst_enviado, gst_recibido, gst_abierto, gst_click, gst_desuscrito
+FROM contacts
+"""
+
+NORMALIZE_IDS_SQL = f"""
+SELECT ges_afiliado_rut AS raw_id, {_q.member_id('ges_afiliado_rut')} AS member_id, {_q.given_dv('ges_afiliado_rut')} AS check_digit,
+       count(*) AS n_rows
+FROM mail_log GROUP BY ges_afiliado_rut
+"""
+
+
+def _audit(table: str, column: str, body: str, digit: str) -> str:
+    d = f"upper(trim({digit}))"
+    status = (f"CASE WHEN {body} IS NULL THEN 'unparseable' WHEN {d} IS NULL OR {d} = '' THEN 'missing' "
+              f"WHEN {d} = {_q.check_digit(body)} THEN 'valid' ELSE 'mismatch' END")
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, {status} AS status FROM {table} WHERE {column} IS NOT NULL"
+
+
+AUDIT_CHECK_DIGITS_SQL = "SELECT table_name, column_name, status, count(*) AS n_rows FROM (\n" + "\nUNION ALL\n".join([
+    _audit("deceased_members", "Afiliado_Rut", _q.padded_body("Afiliado_Rut"), "Afiliado_Dv"),
+    _audit("employer_disaffiliations", "Empresa_Rut", _q.padded_body("Empresa_Rut"), "Empresa_Dv"),
+    *[_audit(t, c, _q.member_id(c), _q.given_dv(c)) for t, c in (
+        ("blacklist", "Afiliado_Rut"), ("member_directory", "Afiliado_Rut"), ("contacts", "gst_nom_rut"),
+        ("mail_log", "ges_afiliado_rut"), ("placements", "eco_nom_rut"), ("placements", "eco_rut_ejecutivo"))],
+]) + "\n) GROUP BY 1, 2, 3"
+
+DECODE_INT_DATES_SQL = f"""
+SELECT cmp_id, {_q.int_date('cmp_fecha_inicio')} AS start_date, {_q.int_date('cmp_fecha_termino')} AS end_date,
+       cmp_fecha_inicio IS NOT NULL AND {_q.int_date('cmp_fecha_inicio')} IS NULL AS start_invalid,
+       cmp_fecha_termino IS NOT NULL AND {_q.int_date('cmp_fecha_termino')} IS NULL AS end_invalid,
+       CAST(year({_q.int_date('cmp_fecha_inicio')}) * 100 + month({_q.int_date('cmp_fecha_inicio')}) AS INTEGER) AS start_period,
+       CAST(year({_q.int_date('cmp_fecha_termino')}) * 100 + month({_q.int_date('cmp_fecha_termino')}) AS INTEGER) AS end_period
+FROM campaigns
+"""
+
+
+def _orphans(child: str, expr: str, parent: str, pexpr: str, table: str, ptable: str) -> str:
+    return (f"SELECT '{child}' AS child, '{parent}' AS parent, CAST(k AS BIGINT) AS orphan_key, count(*) AS n_rows "
+            f"FROM (SELECT {expr} AS k FROM {table}) WHERE k IS NOT NULL AND k NOT IN "
+            f"(SELECT {pexpr} FROM {ptable} WHERE {pexpr} IS NOT NULL) GROUP BY k")
+
+
+FIND_ORPHANS_SQL = "\nUNION ALL\n".join([
+    _orphans("contacts.gst_cmp_id", "gst_cmp_id", "campaigns.cmp_id", "cmp_id", "contacts", "campaigns"),
+    _orphans("placements.eco_cmp_id", "eco_cmp_id", "campaigns.cmp_id", "cmp_id", "placements", "campaigns"),
+    _orphans("blacklist.Camp_Id", "Camp_Id", "campaigns.cmp_id", "cmp_id", "blacklist", "campaigns"),
+    _orphans("members_on_leave.Afiliado_Rut", "CAST(Afiliado_Rut AS BIGINT)", "members.Afiliado_Rut",
+             "CAST(Afiliado_Rut AS BIGINT)", "members_on_leave", "members"),
+    _orphans("deceased_members.Afiliado_Rut", _q.padded_body("Afiliado_Rut"), "members.Afiliado_Rut",
+             "CAST(Afiliado_Rut AS BIGINT)", "deceased_members", "members"),
+])
+
+_REQUIRED = (
+    ("members", ("Periodo",)), ("members_on_leave", ("Afiliado_Rut",)),
+    ("deceased_members", ("Afiliado_Rut", "Afiliado_Dv", "Fecha_Defuncion")),
+    ("employer_disaffiliations", ("Empresa_Rut", "Estado")), ("member_directory", ("Afiliado_Rut", "Fecha_Actualizacion")),
+    ("campaigns", ("cmp_id",)), ("cascade_filters", ("Id_Filtro", "Nombre_Filtro", "Segmento", "Orden")),
+    ("contacts", ("gst_cmp_id", "gst_nom_rut", "gst_canal")), ("mail_log", ("ges_nomina",)),
+    ("placements", ("eco_cmp_id", "eco_nom_rut", "eco_canal")),
+)
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_nulls FROM {t}"
+    for t, cols in _REQUIRED for c in cols)
+
+_KEYS = (
+    ("campaigns", ("cmp_id",), ()), ("cascade_filters", ("Id_Filtro",), ()),
+    ("employer_disaffiliations", ("Empresa_Rut",), ("Empresa_Rut",)),
+    ("contacts", ("gst_cmp_id", "gst_nom_rut", "gst_canal"), ("gst_nom_rut", "gst_canal")),
+    ("placements", ("eco_cmp_id", "eco_nom_rut", "eco_canal"), ("eco_nom_rut", "eco_canal")),
+)
+
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, k AS key_text, count(*) AS n_rows FROM (SELECT "
+    + " || '|' || ".join(f"coalesce({_q.key(c) if c in text else f'CAST({c} AS VARCHAR)'}, '')" for c in cols)
+    + f" AS k FROM {t}) GROUP BY k HAVING count(*) > 1"
+    for t, cols, text in _KEYS)
+
+_BOUNDED = (
+    ("members", "Segmento", 50, False), ("deceased_members", "Afiliado_Rut", 15, True), ("deceased_members", "Afiliado_Dv", 1, True),
+    ("blacklist", "Afiliado_Rut", 20, False), ("blacklist", "Email", 100, False),
+    ("employer_disaffiliations", "Empresa_Rut", 15, True), ("employer_disaffiliations", "Empresa_Dv", 1, True),
+    ("employer_disaffiliations", "Empresa_Nombre", 500, True), ("employer_disaffiliations", "Estado", 100, True),
+    ("campaigns", "cmp_nombre", 500, False), ("campaigns", "cmp_concepto", 500, False),
+    ("campaigns", "cmp_observacion", 500, False), ("campaigns", "cmp_sub_concepto", 500, False),
+    ("cascade_filters", "Nombre_Filtro", 255, False), ("cascade_filters", "Segmento", 50, False),
+    ("cascade_filters", "Fuente_Filtro", 500, False), ("validation_rules", "Codigo", 10, False),
+    ("contacts", "gst_nom_rut", 10, False), ("contacts", "gst_canal", 5, False), ("mail_log", "ges_afiliado_rut", 20, False),
+    ("placements", "eco_nom_rut", 10, False), ("placements", "eco_canal", 5, False),
+    ("placements", "eco_nombre_ejecutivo", 500, False), ("placements", "eco_rut_ejecutivo", 10, False),
+    ("placements", "eco_oficina_colocacion", 500, False),
+)
+
+
+def _length(col: str, utf16: bool) -> str:
+    # UTF-16 units: characters plus one more for each character outside the basic plane.
+    if utf16:
+        return f"CAST(length(rtrim({col})) + length(regexp_replace(rtrim({col}), '[\\x{{0000}}-\\x{{FFFF}}]', '', 'g')) AS INTEGER)"
+    return f"CAST(length(rtrim({col})) AS INTEGER)"
+
+
+CHECK_LENGTHS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, {_length(c, u)} AS length, {b} AS bound, count(*) AS n_rows "
+    f"FROM {t} WHERE {_length(c, u)} > {b} GROUP BY {c}"
+    for t, c, b, u in _BOUNDED)
+
+ID_KEY_COLLISIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {cmp} AS cmp_id, {_q.member_id(rut)} AS member_id, {_q.key(f'trim({ch})')} AS channel, "
+    f"count(DISTINCT ({rut}, {ch})) AS n_spellings, count(*) AS n_rows FROM {t} WHERE {_q.member_id(rut)} IS NOT NULL "
+    f"GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT ({rut}, {ch})) > 1"
+    for t, cmp, rut, ch in (("contacts", "gst_cmp_id", "gst_nom_rut", "gst_canal"),
+                            ("placements", "eco_cmp_id", "eco_nom_rut", "eco_canal")))
+
+MEMBER_ID_CROSSWALK_SQL = f"""
+WITH s AS (
+  {" UNION ALL ".join(f"SELECT {_q.member_id(c)} AS member_id, '{t}' AS t, {c} AS raw, {_q.given_dv(c)} AS dv FROM {t}"
+                       for t, c in (("blacklist", "Afiliado_Rut"), ("member_directory", "Afiliado_Rut"), ("contacts", "gst_nom_rut"),
+                                    ("mail_log", "ges_afiliado_rut"), ("placements", "eco_nom_rut")))}
+  UNION ALL SELECT {_q.padded_body('Afiliado_Rut')}, 'deceased_members', Afiliado_Rut, nullif(upper(trim(Afiliado_Dv)), '')
+  FROM deceased_members
+)
+SELECT member_id, {_q.check_digit('member_id')} AS computed_dv, count(DISTINCT raw) AS n_spellings,
+       list_sort(list_distinct(list(t))) AS tables,
+       coalesce(bool_or(dv IS NOT NULL AND dv <> {_q.check_digit('member_id')}), false) AS dv_conflict
+FROM s WHERE member_id IS NOT NULL GROUP BY member_id
+"""
