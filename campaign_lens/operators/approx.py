@@ -9,16 +9,18 @@ from campaign_lens.functions.ids import member_id_of
 from campaign_lens.functions.text import key_text
 
 
-def approx_distinct_contacted(contacts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members sent a contact per campaign and channel.
+def approx_distinct_contacted(contacts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct members sent a contact per campaign and channel.
 
-    Sketches merge map-side; repeated rows and keys hash to the same register,
-    so they cannot inflate the estimate. ``rsd`` is the relative standard error.
+    Uses the DataSketches HLL aggregate: small groups are held as exact coupon
+    lists, large ones in ``2^lg_config_k`` registers (relative standard error
+    about 0.8% at 14), and sketches merge map-side. Repeated rows and keys hash
+    to the same coupon, so they cannot inflate the estimate.
     """
     c = contacts.where(F.col("gst_enviado")).select(
         "gst_cmp_id", key_text(F.trim("gst_canal")).alias("gst_canal"), member_id_of("gst_nom_rut").alias("member_id"))
     return c.groupBy("gst_cmp_id", "gst_canal").agg(
-        F.approx_count_distinct("member_id", rsd).cast("double").alias("approx_members"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).cast("double").alias("approx_members"))
 
 
 def frequent_members(mail_log: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:

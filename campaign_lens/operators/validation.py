@@ -3,7 +3,8 @@
 A rule's ``Consulta`` is Spark SQL over registered tables that returns the
 offending rows, with ``:period`` bound as a named parameter. Each rule is
 wrapped as a subquery of a count, so a command (``DROP``, ``INSERT``, ...)
-does not parse and the rule only ever reads. Rules are trusted configuration,
+does not parse and the rule only ever reads; the count hashes every returned
+column, so the rows are really produced. Rules are trusted configuration,
 not a sandbox. All counts of a run execute as one Spark job; only if that job
 fails are the rules re-run one by one to isolate the failing ones.
 """
@@ -28,7 +29,9 @@ def register_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Non
 
 def _count_query(spark: SparkSession, sql: str, period) -> DataFrame:
     body = sql.strip().rstrip(";")
-    wrapped = f"SELECT count(*) AS n FROM (\n{body}\n) AS rule_rows"
+    # Hashing every column makes each returned row fully evaluated, so a rule
+    # whose rows cannot be produced (a bad cast, say) is an error, not a count.
+    wrapped = f"SELECT count(h) AS n FROM (SELECT xxhash64(*) AS h FROM (\n{body}\n) AS rule_rows) AS hashed"
     args = {"period": period} if ":period" in body else None
     return spark.sql(wrapped, args=args) if args else spark.sql(wrapped)
 
