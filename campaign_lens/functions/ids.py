@@ -37,15 +37,15 @@ def member_id_of(c: Column | str) -> Column:
 
     Bare digits are all body, even when the last one really is a check digit.
     """
-    s = clean_id_text(c)
-    return F.when(s.rlike(ID_PATTERN), F.regexp_extract(s, ID_PATTERN, 1).cast("bigint"))
+    # One regex pass: the body group is empty text when the pattern does not match.
+    body = F.regexp_extract(clean_id_text(c), ID_PATTERN, 1)
+    return F.when(body != "", body.cast("bigint"))
 
 
 def given_check_digit(c: Column | str) -> Column:
     """The check digit written after '-', upper-cased; null when there is none."""
-    s = clean_id_text(c)
-    digit = F.regexp_extract(s, ID_PATTERN, 3)
-    return F.when(s.rlike(ID_PATTERN) & (digit != ""), digit)
+    digit = F.regexp_extract(clean_id_text(c), ID_PATTERN, 3)
+    return F.when(digit != "", digit)
 
 
 def padded_body_id(c: Column | str) -> Column:
@@ -53,8 +53,8 @@ def padded_body_id(c: Column | str) -> Column:
 
     The text is trimmed and its dots removed; anything but digits gives null.
     """
-    s = F.regexp_replace(F.trim(_col(c)), r"\.", "")
-    return F.when(s.rlike(r"^[0-9]{1,18}$"), s.cast("bigint"))
+    digits = F.regexp_extract(F.regexp_replace(F.trim(_col(c)), r"\.", ""), r"^([0-9]{1,18})$", 1)
+    return F.when(digits != "", digits.cast("bigint"))
 
 
 def check_digit(body: Column | str) -> Column:

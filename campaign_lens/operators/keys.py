@@ -55,28 +55,34 @@ def audit_check_digits(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Fixed-width ids (deceased members, employers) carry their digit in its own
     column; text ids are split by the normalize rule, and a text that is not a
-    recognisable id is ``unparseable``. Null ids are skipped.
+    recognisable id is ``unparseable``. Null ids are skipped. Body and digit
+    are projected first, so the id is parsed once per row and the status
+    reads plain columns.
     """
     parts = []
     if "deceased_members" in tables:
         d = tables["deceased_members"].where(F.col("Afiliado_Rut").isNotNull())
         parts.append(d.select(F.lit("deceased_members").alias("table_name"), F.lit("Afiliado_Rut").alias("column_name"),
-                              _status(padded_body_id("Afiliado_Rut"), F.col("Afiliado_Dv")).alias("status")))
+                              padded_body_id("Afiliado_Rut").alias("body"), F.col("Afiliado_Dv").alias("digit")))
     if "employer_disaffiliations" in tables:
         e = tables["employer_disaffiliations"].where(F.col("Empresa_Rut").isNotNull())
         parts.append(e.select(F.lit("employer_disaffiliations").alias("table_name"), F.lit("Empresa_Rut").alias("column_name"),
-                              _status(padded_body_id("Empresa_Rut"), F.col("Empresa_Dv")).alias("status")))
+                              padded_body_id("Empresa_Rut").alias("body"), F.col("Empresa_Dv").alias("digit")))
     text_cols = list(TEXT_ID_COLUMNS) + [("placements", "eco_rut_ejecutivo")]
     for table, col in text_cols:
         if table not in tables:
             continue
         t = tables[table].where(F.col(col).isNotNull())
         parts.append(t.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                              _status(member_id_of(col), given_check_digit(col)).alias("status")))
+                              member_id_of(col).alias("body"), given_check_digit(col).alias("digit")))
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    return allp.groupBy("table_name", "column_name", "status").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    return (
+        allp.select("table_name", "column_name", _status(F.col("body"), F.col("digit")).alias("status"))
+        .groupBy("table_name", "column_name", "status")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    )
 
 
 def decode_int_dates(campaigns: DataFrame) -> DataFrame:

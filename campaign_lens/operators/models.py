@@ -33,7 +33,7 @@ def _pipeline(categorical, numeric, label: str, seed: int) -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc") for c in categorical]
     ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + list(numeric), outputCol="features")
-    lr = LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01, elasticNetParam=0.0)
+    lr = LogisticRegression(labelCol=label, featuresCol="features", maxIter=25, regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
 
@@ -112,6 +112,8 @@ def placement_propensity(merged: DataFrame, placements: DataFrame, campaigns: Da
         F.first("segment").alias("segment"), F.max("preapproved_f").alias("preapproved_f"),
         F.min("prior_contacts_log").alias("prior_contacts_log"), F.min("prior_open_rate").alias("prior_open_rate"))
     train = pairs.join(loans, ["gst_cmp_id", "member_id"], "left").withColumn("label", F.coalesce("took", F.lit(0.0)))
+    # Every pipeline stage reads the training set; it is built once and cut from its lineage.
+    train = train.checkpoint(eager=True)
     history = merged.where(F.col("gst_enviado") & (F.col("gst_fecha") < F.lit(first_day))).groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("gst_abierto", F.lit(False))).alias("o"))
     snap = snapshot_rows(members.where(F.col("Periodo") == F.lit(period)))

@@ -69,18 +69,24 @@ def run_validation_rounds(
     register_tables(spark, tables)
     # Rules are configuration: a short list of query texts.
     rule_rows = rules.select("Codigo", "Descripcion", "Consulta").collect()
-    prepared, results = [], []
+    # A query text runs once per distinct binding: rules that do not use
+    # :period give the same count in every run of the schedule.
+    prepared, results, query_keys, failed = [], [], {}, set()
     for r_i, (period, run_at) in enumerate(runs):
         for q_i, rule in enumerate(rule_rows):
             key = r_i * 1_000_000 + q_i
-            if rule["Consulta"] is None or not rule["Consulta"].strip():
+            text = rule["Consulta"]
+            if text is None or not text.strip():
                 results.append((key, "skipped"))
                 continue
-            try:
-                prepared.append((key, _count_query(spark, rule["Consulta"], period)))
-                results.append((key, None))
-            except Exception:
-                results.append((key, "error"))
+            binding = (text, period if ":period" in text else None)
+            if binding not in query_keys and binding not in failed:
+                try:
+                    prepared.append((len(query_keys), _count_query(spark, text, period)))
+                    query_keys[binding] = len(query_keys)
+                except Exception:
+                    failed.add(binding)
+            results.append((key, "error" if binding in failed else ("query", query_keys[binding])))
     counts = _run_all(spark, prepared)
     out = []
     for key, status in results:
@@ -88,8 +94,8 @@ def run_validation_rounds(
         period, run_at = runs[r_i]
         rule = rule_rows[q_i]
         n = None
-        if status is None:
-            n = counts.get(key)
+        if isinstance(status, tuple):
+            n = counts.get(status[1])
             status = "error" if n is None else ("pass" if n == 0 else "fail")
         out.append((int(period), run_at, rule["Codigo"], rule["Descripcion"], n, status))
     return spark.createDataFrame(out, RUN_RESULT_SCHEMA)

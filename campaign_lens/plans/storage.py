@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,16 @@ def ingest_table(spark: SparkSession, base_dir: str, name: str, out_dir: str) ->
             rep["rows_quarantined"], rep["rows_read"] - rep["rows_quarantined"])
 
 
-def ingest_raw_tables_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, tables=RAW_TABLES) -> DataFrame:
-    """Ingest every raw table and report rows read, faults, quarantined and written per table."""
+def ingest_raw_tables_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, tables=RAW_TABLES,
+                          concurrent_tables: int = 4) -> DataFrame:
+    """Ingest every raw table and report rows read, faults, quarantined and written per table.
+
+    Tables are independent, so up to ``concurrent_tables`` of them are
+    submitted at once and small tables do not leave the cluster idle.
+    """
     out = out_dir or new_run_dir(spark, "ingest")
-    rows = [ingest_table(spark, base_dir, name, out) for name in tables]
+    with ThreadPoolExecutor(max_workers=concurrent_tables) as pool:
+        rows = list(pool.map(lambda name: ingest_table(spark, base_dir, name, out), tables))
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 
