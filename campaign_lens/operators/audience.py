@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from campaign_lens.functions.dates import month_index, period_last_day, period_of_month_index
 from campaign_lens.functions.ids import member_id_of, padded_body_id, rut_text
 from campaign_lens.functions.text import is_set, key_text, norm_email
+from campaign_lens.session import checkpointed
 
 SNAPSHOT_COLUMNS = ["Periodo", "member_id", "segment", "PreAprobado", "preapproved"]
 
@@ -32,12 +33,15 @@ SOURCE_NAMES = ("blacklist", "deceased", "leaving_employer", "not_preapproved",
 
 # --- snapshots ---------------------------------------------------------------------------
 
-def snapshot_rows(members: DataFrame) -> DataFrame:
+def snapshot_rows(members: DataFrame, period: int | None = None) -> DataFrame:
     """One row per (Periodo, member) over whatever periods ``members`` holds.
 
     Null ids are dropped. Among a member's rows of a period the row with the
     highest ``PreAprobado`` wins (nulls last), then the smallest segment (nulls
     last). The choice is an aggregate of a struct, so it is combined map-side.
+    With ``period`` given, ``members`` holds that period only and the result is
+    keyed (and partitioned) on ``member_id`` alone, which is what every later
+    join of a single snapshot uses.
     """
     seg = key_text("Segmento")
     pre = F.col("PreAprobado")
@@ -48,14 +52,16 @@ def snapshot_rows(members: DataFrame) -> DataFrame:
         seg.alias("segment"),
         pre.alias("PreAprobado"),
     )
-    best = (
-        members.where(F.col("Afiliado_Rut").isNotNull())
-        .select("Periodo", F.col("Afiliado_Rut").cast("bigint").alias("member_id"), rank_key.alias("k"))
-        .groupBy("Periodo", "member_id")
-        .agg(F.min("k").alias("k"))
-    )
+    rows = members.where(F.col("Afiliado_Rut").isNotNull()).select(
+        "Periodo", F.col("Afiliado_Rut").cast("bigint").alias("member_id"), rank_key.alias("k"))
+    if period is None:
+        best = rows.groupBy("Periodo", "member_id").agg(F.min("k").alias("k"))
+        periodo = F.col("Periodo").cast("int")
+    else:
+        best = rows.groupBy("member_id").agg(F.min("k").alias("k"))
+        periodo = F.lit(int(period)).cast("int")
     return best.select(
-        F.col("Periodo").cast("int").alias("Periodo"),
+        periodo.alias("Periodo"),
         "member_id",
         F.col("k.segment").alias("segment"),
         F.col("k.PreAprobado").alias("PreAprobado"),
@@ -69,7 +75,7 @@ def member_snapshot(members: DataFrame, period: int, segments=None) -> DataFrame
     The period filter is pushed to the scan; ``segments`` optionally keeps only
     some normalized segments.
     """
-    snap = snapshot_rows(members.where(F.col("Periodo") == F.lit(period)))
+    snap = snapshot_rows(members.where(F.col("Periodo") == F.lit(period)), period)
     if segments is not None:
         snap = snap.where(F.col("segment").isin([s.strip().upper() for s in segments]))
     return snap
@@ -216,6 +222,20 @@ def standard_sources(tables: Mapping[str, DataFrame], as_of, campaign_id=None) -
     }
 
 
+def ranked_steps(filters: DataFrame) -> list[tuple]:
+    """The filter configuration in cascade order, each step with a global ``step`` rank.
+
+    Filters are configuration (one row per step of a segment), so they are
+    collected once; the rank orders steps by (segment, Orden, Id_Filtro).
+    """
+    rows = normalized_filters(filters).collect()
+    ordered = sorted(rows, key=lambda r: (r["filter_segment"] is None, r["filter_segment"] or "", r["Orden"], r["Id_Filtro"]))
+    return [(i, r["Id_Filtro"], r["Orden"], r["Nombre_Filtro"], r["filter_segment"], r["source"]) for i, r in enumerate(ordered)]
+
+
+STEP_SCHEMA = "step int, Id_Filtro bigint, Orden bigint, Nombre_Filtro string, segment string, source string"
+
+
 def apply_cascade(
     audience: DataFrame,
     filters: DataFrame,
@@ -230,64 +250,56 @@ def apply_cascade(
     A filter whose source is null removes nobody; a source name that is not
     registered raises. Returns every audience row with ``eligible``,
     ``Id_Filtro`` and ``Nombre_Filtro`` of the first hit (null when eligible).
+
+    Plan: the sources are one tagged union joined to the audience on the
+    member key; hits meet the broadcast step table on (segment, source); the
+    first hit is the smallest integer step rank, a hash aggregate on the
+    member key that the final join reuses without another shuffle.
     """
     keys = list(keys)
-    flt = normalized_filters(filters)
-    # Filter config is small by construction: one row per step of a segment.
-    used = {r["source"] for r in flt.select("source").distinct().collect() if r["source"] is not None}
+    spark = audience.sparkSession
+    step_rows = ranked_steps(filters)
+    used = {r[5] for r in step_rows if r[5] is not None}
     unknown = sorted(used - set(sources))
     if unknown:
         raise ValueError(f"cascade filters name unregistered sources: {unknown}")
+    steps = spark.createDataFrame(step_rows, STEP_SCHEMA) if step_rows else None
 
     aud = audience.select(*keys, "segment")
     tagged: dict[tuple[str, ...], list[DataFrame]] = {}
-    predicate_hits = []
+    hits = []
     for name in sorted(used):
         src = sources[name]
         if isinstance(src, Column):
-            predicate_hits.append(
-                audience.where(F.coalesce(src, F.lit(False))).select(*keys, "segment", F.lit(name).alias("source"))
-            )
+            hits.append(audience.where(F.coalesce(src, F.lit(False))).select(*keys, "segment", F.lit(name).alias("source")))
             continue
         on = tuple(k for k in keys if k in src.columns)
         if "member_id" not in on:
             raise ValueError(f"source {name} has no member_id column")
         tagged.setdefault(on, []).append(src.select(*on).withColumn("source", F.lit(name)))
-
-    hits = predicate_hits
     for on, parts in tagged.items():
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
         hits.append(aud.join(union, list(on), "inner").select(*keys, "segment", "source"))
 
-    first = None
-    if hits:
-        all_hits = hits[0]
-        for h in hits[1:]:
-            all_hits = all_hits.unionByName(h)
-        # The filter table is configuration (one row per step), so it is broadcast.
-        steps = flt.withColumnRenamed("filter_segment", "segment")
-        charged = all_hits.join(F.broadcast(steps), ["segment", "source"], "inner")
-        first = charged.groupBy(*keys).agg(
-            F.min(F.struct("Orden", "Id_Filtro", "Nombre_Filtro")).alias("hit")
-        )
-
     out = audience.select(*keys, "segment")
-    if first is None:
+    if not hits:
         return out.select(
-            *keys,
-            "segment",
-            F.lit(True).alias("eligible"),
-            F.lit(None).cast("bigint").alias("Id_Filtro"),
-            F.lit(None).cast("string").alias("Nombre_Filtro"),
+            *keys, "segment", F.lit(True).alias("eligible"),
+            F.lit(None).cast("bigint").alias("Id_Filtro"), F.lit(None).cast("string").alias("Nombre_Filtro"),
         )
-    return out.join(first, keys, "left").select(
-        *keys,
-        "segment",
-        F.col("hit").isNull().alias("eligible"),
-        F.col("hit.Id_Filtro").alias("Id_Filtro"),
-        F.col("hit.Nombre_Filtro").alias("Nombre_Filtro"),
+    all_hits = hits[0]
+    for h in hits[1:]:
+        all_hits = all_hits.unionByName(h)
+    first = (
+        all_hits.join(F.broadcast(steps.select("segment", "source", "step")), ["segment", "source"], "inner")
+        .groupBy(*keys)
+        .agg(F.min("step").alias("step"))
+    )
+    names = F.broadcast(steps.select("step", "Id_Filtro", "Nombre_Filtro"))
+    return out.join(first, keys, "left").join(names, "step", "left").select(
+        *keys, "segment", F.col("step").isNull().alias("eligible"), "Id_Filtro", "Nombre_Filtro",
     )
 
 
@@ -295,18 +307,20 @@ def cascade_waterfall(cascaded: DataFrame, filters: DataFrame, periods=None) ->
     """Per filter step: members in, removed and out, in cascade order.
 
     With ``periods`` (a list of ``yyyyMM``), ``cascaded`` is keyed by
-    ``Periodo`` too and every period gets its own steps. Both counts are partial
-    aggregates; the running sum is a window over the small filter table, never
-    over members.
+    ``Periodo`` too and every period gets its own steps. The cascade is
+    counted once per (segment, charged filter), a partial aggregate; segment
+    sizes, removals and the running sum then work on that small table and on
+    the filter configuration, never on members.
     """
     keys = ["Periodo"] if periods is not None else []
     flt = normalized_filters(filters).withColumnRenamed("filter_segment", "Segmento")
-    seg_sizes = cascaded.groupBy(*keys, F.col("segment").alias("Segmento")).agg(F.count(F.lit(1)).alias("n_members"))
-    removed = (
-        cascaded.where(F.col("Id_Filtro").isNotNull())
-        .groupBy(*keys, "Id_Filtro")
-        .agg(F.count(F.lit(1)).alias("n_removed"))
+    # Bounded by (periods x segments x filters); written once to the shared
+    # folder so both uses below read it instead of re-running the cascade.
+    counts = checkpointed(
+        cascaded.groupBy(*keys, F.col("segment").alias("Segmento"), "Id_Filtro").agg(F.count(F.lit(1)).alias("n"))
     )
+    seg_sizes = counts.groupBy(*keys, "Segmento").agg(F.sum("n").alias("n_members"))
+    removed = counts.where(F.col("Id_Filtro").isNotNull()).select(*keys, "Id_Filtro", F.col("n").alias("n_removed"))
     steps = flt
     if periods is not None:
         # One copy of the steps per period: a generator over the literal list.

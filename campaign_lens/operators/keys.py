@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campaign_lens.functions.dates import decode_yyyymmdd, invalid_int_date, period_of
 from campaign_lens.functions.ids import check_digit, given_check_digit, member_id_of, padded_body_id
 from campaign_lens.functions.text import key_text, norm_email
+from campaign_lens.session import checkpointed
 
 # Text id columns split by the normalize rule, per table.
 TEXT_ID_COLUMNS = (
@@ -194,24 +195,21 @@ def email_identity_clusters(directory: DataFrame, max_iterations: int = 100) ->
     addresses. Each round's labels are checkpointed to cut the lineage, and the
     loop stops when no label changes (the component diameter bounds the rounds).
     """
-    edges = (
+    edges = checkpointed(
         directory.select(member_id_of("Afiliado_Rut").alias("member_id"), norm_email("Email").alias("email"))
         .where(F.col("member_id").isNotNull() & F.col("email").isNotNull())
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint(eager=True)
+    labels = checkpointed(edges.select("member_id").distinct().withColumn("label", F.col("member_id")))
     for _ in range(max_iterations):
         email_label = edges.join(labels, "member_id").groupBy("email").agg(F.min("label").alias("elabel"))
         proposed = edges.join(email_label, "email").groupBy("member_id").agg(F.min("elabel").alias("plabel"))
-        new = (
-            labels.join(proposed, "member_id", "left")
-            .select(
+        new = checkpointed(
+            labels.join(proposed, "member_id", "left").select(
                 "member_id",
                 F.least("label", F.coalesce("plabel", "label")).alias("label"),
                 F.col("label").alias("label_old"),
             )
-            .checkpoint(eager=True)
         )
         changed = new.where(F.col("label") != F.col("label_old")).limit(1).count()
         labels = new.drop("label_old")

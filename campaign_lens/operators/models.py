@@ -24,6 +24,7 @@ from campaign_lens.functions.ids import member_id_of
 from campaign_lens.functions.text import key_text
 from campaign_lens.operators.audience import snapshot_rows
 from campaign_lens.operators.keys import decode_int_dates
+from campaign_lens.session import checkpointed
 
 CATEGORICAL = ["gst_canal", "concept", "sub_concept", "segment"]
 NUMERIC = ["preapproved_f", "prior_contacts_log", "prior_open_rate"]
@@ -79,7 +80,7 @@ def response_propensity(merged: DataFrame, campaigns: DataFrame, members: DataFr
                         cutoff: dt.date = dt.date(2024, 10, 1), seed: int = 7) -> DataFrame:
     """Train on contacts of campaigns starting before ``cutoff``; score those starting on or after it."""
     feats = contact_features(merged, campaigns, members).withColumn("label", F.col("opened").cast("double"))
-    feats = feats.checkpoint(eager=True)
+    feats = checkpointed(feats)
     train = feats.where(F.col("start_date") < F.lit(cutoff))
     test = feats.where(F.col("start_date") >= F.lit(cutoff))
     model = _pipeline(CATEGORICAL, NUMERIC, "label", seed).fit(train)
@@ -113,7 +114,7 @@ def placement_propensity(merged: DataFrame, placements: DataFrame, campaigns: Da
         F.min("prior_contacts_log").alias("prior_contacts_log"), F.min("prior_open_rate").alias("prior_open_rate"))
     train = pairs.join(loans, ["gst_cmp_id", "member_id"], "left").withColumn("label", F.coalesce("took", F.lit(0.0)))
     # Every pipeline stage reads the training set; it is built once and cut from its lineage.
-    train = train.checkpoint(eager=True)
+    train = checkpointed(train)
     history = merged.where(F.col("gst_enviado") & (F.col("gst_fecha") < F.lit(first_day))).groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("gst_abierto", F.lit(False))).alias("o"))
     snap = snapshot_rows(members.where(F.col("Periodo") == F.lit(period)))

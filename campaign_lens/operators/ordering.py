@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from campaign_lens.session import checkpointed
+
 _PID = "_slice"
 _LOCAL = "_local_rank"
 
@@ -24,7 +26,7 @@ def _ranged(df: DataFrame, cols: list[str], num_partitions: int | None) -> DataF
     # The partition id is only stable for this shuffle's output, so the slices
     # are written to the shared checkpoint folder: a lost executor re-reads
     # them instead of recomputing a possibly different range split.
-    return ranged.checkpoint(eager=True)
+    return checkpointed(ranged)
 
 
 def sequence_within(

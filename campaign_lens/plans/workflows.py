@@ -15,7 +15,7 @@ from campaign_lens.operators import validation as V
 from campaign_lens.operators.campaigns import enabled_channels
 from campaign_lens.plans.audience import CASCADE_TABLES
 from campaign_lens.plans.validation import RULE_TABLES
-from campaign_lens.session import new_run_dir
+from campaign_lens.session import checkpointed, new_run_dir
 from campaign_lens.sources.scan import load_table, load_tables
 
 ROSTER_SCHEMA = "gst_cmp_id bigint, member_id bigint, gst_nom_rut string, gst_canal string, segment string"
@@ -35,7 +35,7 @@ def select_audience(spark: SparkSession, base_dir: str, out_dir: str, period: in
     """
     t = load_tables(spark, base_dir, CASCADE_TABLES + ("campaigns",))
     snap = A.member_snapshot(t["members"], period)
-    cascaded = A.apply_cascade(snap, t["cascade_filters"], A.standard_sources(t, as_of)).checkpoint(eager=True)
+    cascaded = checkpointed(A.apply_cascade(snap, t["cascade_filters"], A.standard_sources(t, as_of)))
     paths = {k: os.path.join(out_dir, k) for k in ("waterfall", "validation_errors", "roster", "campaigns")}
     A.cascade_waterfall(cascaded, t["cascade_filters"]).write.mode("overwrite").parquet(paths["waterfall"])
 

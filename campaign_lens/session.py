@@ -55,3 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "campaign_lens", job, uuid.uuid4().hex)
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    A lost executor then re-reads the written data instead of recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from campaign_lens.operators.ordering import global_sequence
 from campaign_lens.operators.quality import key_parts, length_fault
+from campaign_lens.session import checkpointed
 from campaign_lens.sources.contracts import CONTRACTS, TableContract
 
 REJECT_REASONS = ("null_key", "too_long", "duplicate_key", "key_stored")
@@ -110,7 +111,7 @@ def append_batches(df: DataFrame, contract: TableContract | str, batch_col: str,
     spark = df.sparkSession
     stored = _stored(spark, contract, path)
     before = stored.count() if stored is not None else 0
-    verdicts = batch_verdicts(df, contract, [batch_col], stored).checkpoint(eager=True)
+    verdicts = checkpointed(batch_verdicts(df, contract, [batch_col], stored))
     accepted = verdicts.where("accepted").select(batch_col)
     df.join(accepted, batch_col, "left_semi").select(*contract.column_names).write.mode("append").parquet(path)
     running = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
