@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from campaign_lens.functions.ids import member_id_of
 from campaign_lens.functions.text import is_set, key_text
 from campaign_lens.operators.keys import decode_int_dates
+from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.sources.contracts import CHANNEL_FLAGS, CHANNEL_IDS
 
 
@@ -75,7 +76,7 @@ def active_campaigns(placements: DataFrame, campaigns: DataFrame) -> DataFrame:
         return loans.select("eco_cmp_id", "eco_nom_rut", "eco_canal", "placement_date",
                             F.lit(None).cast("bigint").alias("active_cmp_id")).limit(0)
     days = campaign_days(campaigns, lo, hi).select(F.col("cmp_id").alias("active_cmp_id"), F.col("day").alias("placement_date"))
-    return loans.join(days, "placement_date", "inner").select(
+    return loans.join(broadcast_if_small(days), "placement_date", "inner").select(
         "eco_cmp_id", "eco_nom_rut", "eco_canal", "placement_date", "active_cmp_id"
     )
 
@@ -185,7 +186,7 @@ def campaign_overlap_members(campaigns: DataFrame, contacts: DataFrame) -> DataF
     (pair, member) then counts members in both. The pair table is derived from
     the catalogue and its size is bounded by the catalogue squared.
     """
-    pairs = overlapping_campaign_pairs(campaigns)
+    pairs = broadcast_if_small(overlapping_campaign_pairs(campaigns))
     sent = sent_members(contacts)
     side_a = sent.join(pairs.select("cmp_a", "cmp_b"), sent["cmp_id"] == pairs["cmp_a"]).select("cmp_a", "cmp_b", "member_id")
     side_b = sent.join(pairs.select(F.col("cmp_a").alias("pa"), F.col("cmp_b").alias("pb")), sent["cmp_id"] == F.col("pb")).select(

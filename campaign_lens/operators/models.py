@@ -24,6 +24,7 @@ from campaign_lens.functions.ids import member_id_of
 from campaign_lens.functions.text import key_text
 from campaign_lens.operators.audience import snapshot_rows
 from campaign_lens.operators.keys import decode_int_dates
+from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.session import checkpointed
 
 CATEGORICAL = ["gst_canal", "concept", "sub_concept", "segment"]
@@ -64,7 +65,7 @@ def contact_features(merged: DataFrame, campaigns: DataFrame, members: DataFrame
     feats = with_prior.unionByName(undated)
     snap = snapshot_rows(members).select("Periodo", "member_id", "segment", "preapproved")
     feats = feats.withColumn("Periodo", period_of("gst_fecha")).join(snap, ["Periodo", "member_id"], "left")
-    feats = feats.join(F.broadcast(camp.withColumnRenamed("cmp_id", "gst_cmp_id")), "gst_cmp_id", "left")
+    feats = feats.join(broadcast_if_small(camp.withColumnRenamed("cmp_id", "gst_cmp_id")), "gst_cmp_id", "left")
     return feats.select(
         "gst_cmp_id", "member_id", "gst_canal", "start_date", "opened",
         F.coalesce("concept", F.lit("NONE")).alias("concept"),

@@ -69,20 +69,30 @@ def length_fault(contract: TableContract) -> Column:
 
 
 def check_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (table, column, value) longer than its declared bound, with its row count."""
+    """One row per (table, column, value) longer than its declared bound, with its row count.
+
+    Each table is scanned once: every row yields only its over-long values (a
+    filtered array of (column, value, length, bound) entries), which are then
+    counted.
+    """
     parts = []
     for name, df in tables.items():
         contract = _contract(name)
-        for spec in contract.bounded:
-            length = text_length(spec, F.col(spec.name))
-            parts.append(
-                df.select(F.col(spec.name).alias("value"), length.alias("length"))
-                .where(F.col("length") > F.lit(spec.bound))
-                .groupBy("value", "length")
-                .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-                .select(F.lit(name).alias("table_name"), F.lit(spec.name).alias("column_name"), "value", "length",
-                        F.lit(spec.bound).alias("bound"), "n_rows")
-            )
+        if not contract.bounded:
+            continue
+        entries = F.array(*[
+            F.struct(F.lit(spec.name).alias("column_name"), F.col(spec.name).alias("value"),
+                     text_length(spec, F.col(spec.name)).alias("length"), F.lit(spec.bound).alias("bound"))
+            for spec in contract.bounded
+        ])
+        over = F.filter(entries, lambda e: e["length"] > e["bound"])
+        parts.append(
+            df.select(F.explode(over).alias("e"))
+            .groupBy("e.column_name", "e.value", "e.length", "e.bound")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+            .select(F.lit(name).alias("table_name"), "column_name", "value", F.col("length").cast("int"),
+                    F.col("bound").cast("int"), "n_rows")
+        )
     return _union_all(parts)
 
 

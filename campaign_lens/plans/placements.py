@@ -12,6 +12,7 @@ from campaign_lens.operators import placements as P
 from campaign_lens.operators.audience import member_snapshot
 from campaign_lens.operators.campaigns import sent_members
 from campaign_lens.operators.keys import decode_int_dates
+from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.functions.ids import member_id_of
 from campaign_lens.sources.scan import load_table, load_tables
 
@@ -57,12 +58,12 @@ def office_monthly_placements_job(spark: SparkSession, base_dir: str) -> DataFra
 def preapproval_conversion_job(spark: SparkSession, base_dir: str, period: int = 202406) -> DataFrame:
     """Loan conversion of members contacted by the period's campaigns, by segment and pre-approval."""
     t = load_tables(spark, base_dir, ("members", "campaigns", "contacts", "placements"))
-    june = decode_int_dates(t["campaigns"]).where(F.col("start_period") == F.lit(period)).select("cmp_id")
+    june = broadcast_if_small(decode_int_dates(t["campaigns"]).where(F.col("start_period") == F.lit(period)).select("cmp_id"))
     merged = E.merge_contacts(t["contacts"])
     sent = merged.where(F.col("gst_enviado")).select(F.col("gst_cmp_id").alias("cmp_id"), "member_id").distinct()
-    sent = sent.join(F.broadcast(june), "cmp_id", "left_semi")
+    sent = sent.join(june, "cmp_id", "left_semi")
     placed = t["placements"].select(F.col("eco_cmp_id").alias("cmp_id"), member_id_of("eco_nom_rut").alias("member_id")).where(
-        F.col("member_id").isNotNull()).distinct().join(F.broadcast(june), "cmp_id", "left_semi")
+        F.col("member_id").isNotNull()).distinct().join(june, "cmp_id", "left_semi")
     converted = sent.join(placed, ["cmp_id", "member_id"]).select("member_id").distinct().withColumn("conv", F.lit(True))
     cohort = member_snapshot(t["members"], period).join(sent.select("member_id").distinct(), "member_id", "left_semi")
     g = cohort.join(converted, "member_id", "left").groupBy("segment", "preapproved").agg(
