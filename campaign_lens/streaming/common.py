@@ -43,8 +43,9 @@ def drain(writer: DataStreamWriter, checkpoint_dir: str, name: str | None = None
 
 def read_changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All change folders written so far (empty when none yet)."""
+    names = [c.strip().split()[0] for c in schema.split(",")]
     try:
-        return spark.read.schema(schema).parquet(os.path.join(root, "batch_id=*"))
+        return spark.read.schema(schema).option("basePath", root).parquet(os.path.join(root, "batch_id=*")).select(*names)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
             return spark.createDataFrame([], schema)

@@ -49,18 +49,25 @@ def run_mail_metrics_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
     Each micro-batch writes the changed (roster, member) states to
     ``<out_dir>/member_state/batch_id=N`` and the refreshed metrics of the
-    rosters it touched to ``<out_dir>/metrics/batch_id=N``.
+    rosters it touched to ``<out_dir>/metrics/batch_id=N``. The refresh folds
+    the change log of the touched rosters, so its cost follows their history.
     """
     states_root = os.path.join(out_dir, "member_state")
     metrics_root = os.path.join(out_dir, "metrics")
+    columns = [c.split()[0] for c in MEMBER_STATE_SCHEMA.split(", ")]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[c.split()[0] for c in MEMBER_STATE_SCHEMA.split(", ")]).write.mode("overwrite").parquet(
-            batch_folder(states_root, batch_id))
-        touched = batch.select("ges_nomina").distinct()
-        current = fold_member_states(read_changes(batch.sparkSession, states_root, MEMBER_STATE_SCHEMA).join(
-            touched, "ges_nomina", "left_semi"))
-        mail_roster_metrics(current).write.mode("overwrite").parquet(batch_folder(metrics_root, batch_id))
+        spark_ = batch.sparkSession
+        # The micro-batch is used twice; a lost block is recomputed from the source offsets.
+        changes = batch.select(*columns).persist()
+        try:
+            changes.write.mode("overwrite").parquet(batch_folder(states_root, batch_id))
+            touched = changes.select("ges_nomina").distinct()
+            log = read_changes(spark_, states_root, MEMBER_STATE_SCHEMA)
+            current = fold_member_states(log.join(touched, "ges_nomina", "left_semi"))
+            mail_roster_metrics(current).write.mode("overwrite").parquet(batch_folder(metrics_root, batch_id))
+        finally:
+            changes.unpersist()
 
     writer = _member_state_updates(read_table_stream(spark, "mail_log", source_dir, max_files_per_trigger)).writeStream.outputMode(
         "update").foreachBatch(sink)
