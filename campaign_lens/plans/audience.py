@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lens.operators import audience as A
 from campaign_lens.sources.scan import load_table, load_tables
+from campaign_lens.plans import sqltext as _q
 
 CASCADE_TABLES = (
     "members",
@@ -124,7 +125,6 @@ def cascade_trend_job(spark, base_dir, periods=YEAR_2024) -> DataFrame:
 
 # --- reference SQL (DuckDB) of the audience reports ---------------------------------------------
 
-from campaign_lens.plans import sqltext as _q  # noqa: E402
 
 _SNAP_JUNE = _q.snapshot("Periodo = 202406")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lens.operators import campaigns as C
 from campaign_lens.sources.scan import load_table, load_tables
+from campaign_lens.plans import sqltext as _q
 
 ACTIVITY_START = dt.date(2024, 1, 1)
 ACTIVITY_END = dt.date(2025, 3, 31)
@@ -54,7 +55,6 @@ def campaign_overlap_members_job(spark: SparkSession, base_dir: str) -> DataFram
 
 # --- reference SQL (DuckDB) of the campaign reports ---------------------------------------------
 
-from campaign_lens.plans import sqltext as _q  # noqa: E402
 
 _WINDOWS = f"""(SELECT cmp_id, {_q.int_date('cmp_fecha_inicio')} AS start_date, {_q.int_date('cmp_fecha_termino')} AS end_date,
   (cmp_fecha_inicio IS NULL OR {_q.int_date('cmp_fecha_inicio')} IS NOT NULL)

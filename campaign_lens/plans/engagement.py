@@ -9,6 +9,7 @@ from campaign_lens.operators import engagement as E
 from campaign_lens.operators import models as M
 from campaign_lens.session import new_run_dir
 from campaign_lens.sources.scan import load_table, load_tables
+from campaign_lens.plans import sqltext as _q
 
 
 def merged_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +139,6 @@ def placement_propensity_job(spark: SparkSession, base_dir: str, period: int = 2
 
 # --- reference SQL (DuckDB) of the engagement reports -------------------------------------------
 
-from campaign_lens.plans import sqltext as _q  # noqa: E402
 
 _MERGED = _q.merged_contacts()
 

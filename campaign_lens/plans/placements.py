@@ -15,6 +15,7 @@ from campaign_lens.operators.keys import decode_int_dates
 from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.functions.ids import member_id_of
 from campaign_lens.sources.scan import load_table, load_tables
+from campaign_lens.plans import sqltext as _q
 
 
 def attribute_placements_job(spark: SparkSession, base_dir: str, window_days: int = 30) -> DataFrame:
@@ -73,7 +74,6 @@ def preapproval_conversion_job(spark: SparkSession, base_dir: str, period: int =
 
 # --- reference SQL (DuckDB) of the placement reports --------------------------------------------
 
-from campaign_lens.plans import sqltext as _q  # noqa: E402
 
 _MERGED = _q.merged_contacts()
 _OFFICE = _q.key("trim(eco_oficina_colocacion)")

@@ -8,6 +8,7 @@ from campaign_lens.operators import keys as K
 from campaign_lens.operators import quality as Q
 from campaign_lens.sources.contracts import CONTRACTS, KEYED_TABLES, RAW_TABLES
 from campaign_lens.sources.scan import load_table, load_tables
+from campaign_lens.plans import sqltext as _q
 
 LENGTH_TABLES = ("members", "deceased_members", "blacklist", "employer_disaffiliations", "campaigns",
                  "cascade_filters", "validation_rules", "contacts", "mail_log", "placements")
@@ -92,7 +93,6 @@ def email_identity_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 # --- reference SQL (DuckDB) of the data-quality reports -----------------------------------------
 
-from campaign_lens.plans import sqltext as _q  # noqa: E402
 
 TYPED_SCAN_SQL = """
 SELECT gst_cmp_id, gst_nom_rut, gst_canal, gst_fecha, gst_enviado, gst_recibido, gst_abierto, gst_click, gst_desuscrito

@@ -41,6 +41,7 @@ def test_exclusion_boundaries(spark):
 
 def test_blacklist_by_id_and_email(spark):
     aud = A.member_snapshot(members(spark, [(202406, i, "S", 1) for i in (1, 2, 3, 4)]), 202406)
+    # Blacklist entries and addresses made up for the test.
     bl = spark.createDataFrame([
         ("1-9", 13, None, None),               # id match, this campaign
         (None, None, None, " M2@Mail.test "),  # email only, every campaign

@@ -32,6 +32,7 @@ def test_merge_is_order_free_and_replay_safe(spark, small_dir):
 
 
 def test_merge_rules(spark):
+    # Contact updates made up for the test, one with an unparseable id.
     rows = [(1, "5-1", "sms ", T0, None, 0, None, True, None),
             (1, "5", "SMS", T0 - dt.timedelta(days=1), False, 2, None, None, None),   # older update arriving late
             (1, "x", "SMS", T0, True, 1, True, True, True)]                            # unparseable id: dropped

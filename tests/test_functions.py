@@ -25,6 +25,7 @@ def _one(spark, value, expr, schema="x string"):
 
 
 def test_member_id_spellings(spark):
+    # Ids made up for the test, including deliberately malformed spellings.
     cases = {
         "12.345.678-5": (12345678, "5"),
         " 10000013-k ": (10000013, "K"),

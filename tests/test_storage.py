@@ -24,6 +24,7 @@ def contact(cmp, rut, canal):
 def test_conform_types_faults(spark):
     c = TableContract("t", (ColumnSpec("a", "int"), ColumnSpec("b", "smallint"), ColumnSpec("c", "decimal(15,2)"),
                             ColumnSpec("d", "decimal(15,2)"), ColumnSpec("e", "datetime")))
+    # Deliberately malformed values, made up for the test.
     df = spark.createDataFrame([("abc", "40000", "1e14", "1.005", "2024-01-02 03:04:05"),
                                 ("7", "12", None, "2.50", None)], "a string, b string, c string, d string, e string")
     rows = Q.conform_types(df, c).collect()

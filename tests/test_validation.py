@@ -11,6 +11,7 @@ RULES = "Codigo string, Descripcion string, Consulta string"
 
 def test_rule_statuses(spark):
     t = spark.createDataFrame([(202406, 1), (202406, None), (202405, None)], "Periodo int, Afiliado_Rut int")
+    # Rules made up for the test, including broken and command texts.
     rules = spark.createDataFrame([
         ("R1", "sin id", "select * from m where Periodo = :period and Afiliado_Rut is null"),
         ("R2", "nunca", "select * from m where 1 = 0;"),
