@@ -2,9 +2,9 @@
 
 Features are built with DataFrame operations only; training and scoring are
 Spark ML pipelines (string indexing, one-hot encoding, logistic regression),
-so both run distributed. A member's prior-contact features use a window over
-the member's merged contacts, which hold at most one row per campaign and
-channel.
+so both run distributed. A member's prior-contact features are running totals
+over range slices of the member's contacts (``ordering.totals_before``), so a
+member who receives a large share of all contacts is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from campaign_lens.functions.dates import period_of
 from campaign_lens.functions.ids import member_id_of
 from campaign_lens.functions.text import key_text
 from campaign_lens.operators.audience import snapshot_rows
 from campaign_lens.operators.keys import decode_int_dates
+from campaign_lens.operators.ordering import totals_before
 from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.session import checkpointed
 
@@ -55,11 +55,16 @@ def contact_features(merged: DataFrame, campaigns: DataFrame, members: DataFrame
                          key_text(F.trim("cmp_sub_concepto")).alias("sub_concept")), "cmp_id")
     sent = merged.where(F.col("gst_enviado")).select(
         "gst_cmp_id", "member_id", "gst_canal", "gst_fecha", F.coalesce("gst_abierto", F.lit(False)).alias("opened"))
-    t = F.col("gst_fecha").cast("timestamp").cast("long")
-    prior = Window.partitionBy("member_id").orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-    dated = sent.where(F.col("gst_fecha").isNotNull())
-    with_prior = dated.withColumn("prior_n", F.count(F.lit(1)).over(prior)).withColumn(
-        "prior_opens", F.count_if("opened").over(prior))
+    # Contacts in the same second are not prior to each other.
+    dated = sent.where(F.col("gst_fecha").isNotNull()).withColumn("_t", F.col("gst_fecha").cast("timestamp").cast("long"))
+    # Sliced running totals: a member with a large share of all contacts still spans many tasks.
+    prior = totals_before(
+        dated.select("member_id", "_t", F.lit(1).cast("bigint").alias("prior_n"),
+                     F.col("opened").cast("bigint").alias("prior_opens")),
+        ["member_id"], "_t", ["prior_n", "prior_opens"]).alias("p")
+    d = dated.alias("d")
+    with_prior = d.join(prior, F.col("d.member_id").eqNullSafe(F.col("p.member_id")) & (F.col("d._t") == F.col("p._t")), "inner").select(
+        *[F.col(f"d.{c}") for c in sent.columns], "p.prior_n", "p.prior_opens")
     undated = sent.where(F.col("gst_fecha").isNull()).withColumn("prior_n", F.lit(0).cast("bigint")).withColumn(
         "prior_opens", F.lit(0).cast("bigint"))
     feats = with_prior.unionByName(undated)

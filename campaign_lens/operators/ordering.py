@@ -84,3 +84,40 @@ def global_sequence(
         .withColumn(out, (F.lit(start) + F.col("_offset") + F.col(_LOCAL) - F.lit(1)).cast("bigint"))
         .drop(_PID, _LOCAL, "_offset")
     )
+
+
+def totals_before(
+    df: DataFrame,
+    group_cols,
+    order_col: str,
+    sum_cols,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """For each distinct (group, ``order_col``) value: the sums of ``sum_cols``
+    over the group's rows with a strictly smaller ``order_col``.
+
+    Equal to ``sum(c).over(partitionBy(group).orderBy(order).rangeBetween(
+    unboundedPreceding, -1))`` (0 where nothing precedes), without sending a
+    group to one task: rows are first summed per (group, order) value, the
+    sums are range-sliced, and each slice adds the totals of the group's
+    earlier slices. Null groups form a group of their own, as in a window.
+    """
+    group_cols, sum_cols = list(group_cols), list(sum_cols)
+    keys = group_cols + [order_col]
+    per_key = df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sum_cols])
+    sliced = _ranged(per_key, keys, num_partitions)
+    inside = Window.partitionBy(_PID, *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.select(_PID, *keys, *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_in_{c}") for c in sum_cols])
+    slice_totals = sliced.groupBy(_PID, *group_cols).agg(*[F.sum(c).alias(c) for c in sum_cols])
+    # At most one row per (slice, group), as in ``sequence_within``.
+    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_totals.select(_PID, *group_cols, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_off_{c}")
+                                                       for c in sum_cols])
+    l, o = local.alias("l"), offsets.alias("o")
+    cond = F.col(f"l.{_PID}") == F.col(f"o.{_PID}")
+    for g in group_cols:
+        cond = cond & F.col(f"l.{g}").eqNullSafe(F.col(f"o.{g}"))
+    return l.join(o, cond, "inner").select(
+        *[F.col(f"l.{k}").alias(k) for k in keys],
+        *[(F.col(f"l._in_{c}") + F.col(f"o._off_{c}")).alias(c) for c in sum_cols],
+    )

@@ -10,8 +10,9 @@ from pyspark.sql.window import Window
 
 from campaign_lens.operators import campaigns as C
 from campaign_lens.operators import engagement as E
+from campaign_lens.operators import models as M
 from campaign_lens.operators import placements as P
-from campaign_lens.operators.ordering import global_sequence, sequence_within
+from campaign_lens.operators.ordering import global_sequence, sequence_within, totals_before
 from tests.helpers import rows_of
 
 CONTACTS = ("gst_cmp_id long, gst_nom_rut string, gst_canal string, gst_fecha timestamp_ntz, gst_enviado boolean, "
@@ -100,6 +101,36 @@ def test_sequence_within_matches_window_under_skew(spark):
     assert all(a["o"] < b["o"] for a, b in zip(sorted(ids, key=lambda r: r["id"]), sorted(ids, key=lambda r: r["id"])[1:]))
 
 
+def test_totals_before_matches_window_under_skew(spark):
+    # Made-up rows: a hot group over several slices, a null group, and ties in the order column.
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).when(F.col("id") % 10 == 7, F.lit(None)).otherwise(F.col("id") % 29).alias("g"),
+        (F.col("id") * 7919 % 1500).alias("o"), (F.col("id") % 3).alias("x"), F.lit(1).cast("bigint").alias("n"))
+    got = totals_before(df, ["g"], "o", ["x", "n"], num_partitions=6)
+    w = Window.partitionBy("g").orderBy("o").rangeBetween(Window.unboundedPreceding, -1)
+    want = df.select("g", "o", F.coalesce(F.sum("x").over(w), F.lit(0)).alias("x"),
+                     F.coalesce(F.sum("n").over(w), F.lit(0)).alias("n")).distinct()
+    assert got.count() == df.select("g", "o").distinct().count()
+    assert rows_of(got.select("g", "o", "x", "n")) == rows_of(want)
+
+
+def test_prior_contact_features_match_window(spark, small_dir):
+    merged = E.merge_contacts(spark.read.parquet(f"{small_dir}/contacts.parquet"))
+    camps, members = spark.read.parquet(f"{small_dir}/campaigns.parquet"), spark.read.parquet(f"{small_dir}/members.parquet")
+    got = M.contact_features(merged, camps, members)
+    sent = merged.where(F.col("gst_enviado") & F.col("gst_fecha").isNotNull())
+    w = Window.partitionBy("member_id").orderBy(F.col("gst_fecha").cast("timestamp").cast("long")).rangeBetween(
+        Window.unboundedPreceding, -1)
+    want = sent.select("gst_cmp_id", "member_id", "gst_canal",
+                       F.log1p(F.count(F.lit(1)).over(w)).alias("prior_contacts_log"),
+                       F.coalesce(F.try_divide(F.count_if(F.coalesce("gst_abierto", F.lit(False))).over(w).cast("double"),
+                                               F.count(F.lit(1)).over(w).cast("double")), F.lit(0.0)).alias("prior_open_rate"))
+    undated = merged.where(F.col("gst_enviado") & F.col("gst_fecha").isNull()).select(
+        "gst_cmp_id", "member_id", "gst_canal", F.lit(0.0).alias("prior_contacts_log"), F.lit(0.0).alias("prior_open_rate"))
+    cols = ["gst_cmp_id", "member_id", "gst_canal", "prior_contacts_log", "prior_open_rate"]
+    assert rows_of(got.select(*cols)) == rows_of(want.unionByName(undated))
+
+
 def test_frequency_caps_brute_force(spark, small_dir):
     merged = E.merge_contacts(spark.read.parquet(f"{small_dir}/contacts.parquet"))
     got = {r["member_id"]: (r["max_in_30_days"], r["window_start"]) for r in E.contact_frequency_caps(merged).collect()}
