@@ -9,19 +9,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "campaign-lens") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "campaign-lens") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    On a cluster, pass the cluster's master and size ``shuffle_partitions`` to
-    the data; adaptive execution coalesces small partitions and splits skewed
-    ones at run time.
+    A local session gets 8 shuffle partitions unless ``shuffle_partitions`` is
+    given. On a cluster, the cluster's own setting stands unless it is given:
+    size it to the data (about one partition per 128-256 MB of shuffled data),
+    and adaptive execution coalesces small partitions and splits skewed ones
+    at run time.
     """
+    builder = SparkSession.builder.master(master).appName(app)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
