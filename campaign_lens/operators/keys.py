@@ -191,9 +191,12 @@ def email_identity_clusters(directory: DataFrame, max_iterations: int = 100) ->
     The graph stays bipartite (member - address), so an address shared by many
     members costs one edge per member, never one per pair. Labels (the smallest
     member id reached) are propagated by two partial aggregates per round:
-    address label = min over its members, member label = min over its
-    addresses. Each round's labels are checkpointed to cut the lineage, and the
-    loop stops when no label changes (the component diameter bounds the rounds).
+    addresses. Each round then jumps once more: a member takes the label of
+    its new label (pointer jumping), so a long chain collapses in far fewer
+    rounds than its length. Labels only fall, always to a member of the same
+    component, so the fixed point is still each component's smallest id. Each
+    round's labels are checkpointed to cut the lineage, and the loop stops when
+    no label changes.
     """
     edges = checkpointed(
         directory.select(member_id_of("Afiliado_Rut").alias("member_id"), norm_email("Email").alias("email"))
@@ -204,12 +207,14 @@ def email_identity_clusters(directory: DataFrame, max_iterations: int = 100) ->
     for _ in range(max_iterations):
         email_label = edges.join(labels, "member_id").groupBy("email").agg(F.min("label").alias("elabel"))
         proposed = edges.join(email_label, "email").groupBy("member_id").agg(F.min("elabel").alias("plabel"))
+        step = labels.join(proposed, "member_id", "left").select(
+            "member_id", F.col("label").alias("label_old"), F.least("label", F.coalesce("plabel", "label")).alias("step"))
+        # The hop reads the previous round's labels; its key is unique on that side, and
+        # adaptive execution splits a large component's hot ``step`` key on the other.
+        hop = labels.select(F.col("member_id").alias("step"), F.col("label").alias("hop"))
         new = checkpointed(
-            labels.join(proposed, "member_id", "left").select(
-                "member_id",
-                F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                F.col("label").alias("label_old"),
-            )
+            step.join(hop, "step", "left").select(
+                "member_id", F.least("step", F.coalesce("hop", "step")).alias("label"), "label_old")
         )
         changed = new.where(F.col("label") != F.col("label_old")).limit(1).count()
         labels = new.drop("label_old")
