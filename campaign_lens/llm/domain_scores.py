@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.llm.context_models import ContextModels, count_grams, fit_models
+from campaign_lens.llm.tables import broadcast_if_small
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -25,7 +26,9 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     for every text if the target has none.
     """
     spark = docs.sparkSession
-    target = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("in_target", F.lit(True))
+    target = broadcast_if_small(
+        target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("in_target", F.lit(True))
+    )
     parts = count_grams(docs.select("doc_id", "text").join(target, "doc_id", "left").select(
         F.when(F.col("in_target"), "target").otherwise("rest").alias("label"), "text"
     ))

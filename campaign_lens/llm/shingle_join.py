@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.llm.components import connected_components
-from campaign_lens.llm.tables import written
+from campaign_lens.llm.tables import broadcast_if_small, written
 
 WORDS = 5
 #: Sets link at an overlap of SHARED / WHOLE of their union.
@@ -33,8 +33,6 @@ SHARED, WHOLE = 80, 100
 EXTRA = 0.08
 #: Sets in one prefix tree. Larger groups are cut, and all pairs of parts joined.
 BLOCK_SETS = 2048
-#: Up to so many ids (16 MB) are broadcast; above that, texts are shuffled to them.
-BROADCAST_IDS = 2_000_000
 WINDOW = 1 << 20
 #: Overlap of a set that cannot link to anything further down a branch.
 LOST = -(1 << 40)
@@ -236,9 +234,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     # A linked pair has this many of the smallest hashes in common.
     must = F.greatest(F.lit(1), F.floor(F.col("n") * EXTRA * SHARED / WHOLE))
     open_sets = written(sets.join(seen, "set_id").where(F.col("seen") >= must * F.col("copies")).select("set_id", "n", "first_doc"), "open-sets")
-    wanted = open_sets.select(F.col("first_doc").alias("doc_id"), "set_id")
-    if open_sets.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(open_sets.select(F.col("first_doc").alias("doc_id"), "set_id"))
     whole = written(_whole_sets(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])), "whole-sets")
 
     each = whole.select("set_id", F.explode("shingle").alias("shingle"))

@@ -1,9 +1,22 @@
 """Intermediate tables in the folder that all executors share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from campaign_lens.session import new_run_dir
 
+#: Up to so many rows of ids (a few dozen MB) are broadcast.
+BROADCAST_IDS = 2_000_000
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """``ids``, a narrow table, marked for broadcast if its count allows it.
+
+    The wide table it is joined to then stays where it is. Beyond that count
+    the join shuffles both.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a new Parquet table, read back.
