@@ -25,7 +25,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 #: No source is asked for more than this many times its words.
 MOST_COPIES = 3
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4096
 FAN_IN = 64
 
 

@@ -53,7 +53,7 @@ def sampled_labels(labels: DataFrame, per_label: int = SAMPLE) -> DataFrame:
     share = F.lit(0.0)
     for label, n in counts.items():
         share = F.when(F.col("toxic") == label, F.lit(min(1.0, per_label / n))).otherwise(share)
-    return known.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000).withColumn("weight", 1 / share)
+    return known.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000).withColumn("weight", F.try_divide(F.lit(1.0), share))
 
 
 def _stems(text: str | None) -> set[str]:

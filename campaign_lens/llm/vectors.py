@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Queries that are sent to the executors at a time.
-BLOCK_QUERIES = 8192
+BLOCK_QUERIES = 4096
 
 
 def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
