@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted normalized spelling: 1 to 9 body digits, optionally '-' and a digit or K.
-ID_PATTERN = r"^([0-9]{1,9})(-([0-9K]))?$"
+ID_PATTERN = r"^([0-9]{1,9})(-([0-9K]))?\z"
 
 # The check digit is this text at position (weighted digit sum mod 11).
 CHECK_DIGITS = "0K987654321"
@@ -19,8 +19,8 @@ CHECK_DIGITS = "0K987654321"
 # Digit weights, from the rightmost body digit leftwards: 2..7, then repeating.
 DIGIT_WEIGHTS = (2, 3, 4, 5, 6, 7)
 
-# Bodies have at most nine digits.
-MAX_BODY_DIGITS = 9
+# Bodies fit a bigint.
+MAX_BODY_DIGITS = 18
 
 
 def _col(c: Column | str) -> Column:
@@ -53,7 +53,7 @@ def padded_body_id(c: Column | str) -> Column:
 
     The text is trimmed and its dots removed; anything but digits gives null.
     """
-    digits = F.regexp_extract(F.regexp_replace(F.trim(_col(c)), r"\.", ""), r"^([0-9]{1,18})$", 1)
+    digits = F.regexp_extract(F.regexp_replace(F.trim(_col(c)), r"\.", ""), r"^([0-9]{1,18})\z", 1)
     return F.when(digits != "", digits.cast("bigint"))
 
 
@@ -66,7 +66,9 @@ def check_digit(body: Column | str) -> Column:
     b = _col(body).cast("bigint")
     total = None
     for i in range(MAX_BODY_DIGITS):
-        term = F.pmod(F.floor(b / F.lit(10**i)), F.lit(10)) * F.lit(DIGIT_WEIGHTS[i % 6])
+        # What digit i adds to the body, a multiple of 10**i, divides exactly even as a double.
+        digit = ((F.pmod(b, F.lit(10 ** (i + 1))) - F.pmod(b, F.lit(10**i))) / F.lit(10**i)).cast("int")
+        term = digit * F.lit(DIGIT_WEIGHTS[i % 6])
         total = term if total is None else total + term
     idx = F.pmod(total, F.lit(11)).cast("int")
     return F.when(b.isNotNull() & (b >= 0), F.substring(F.lit(CHECK_DIGITS), idx + 1, 1))

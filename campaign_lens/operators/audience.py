@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from campaign_lens.functions.dates import month_index, period_last_day, period_of_month_index
+from campaign_lens.functions.dates import month_index, period_first_day, period_last_day, period_of_month_index
 from campaign_lens.functions.ids import member_id_of, padded_body_id, rut_text
 from campaign_lens.functions.text import is_set, key_text, norm_email
 from campaign_lens.session import checkpointed
@@ -492,7 +492,7 @@ def deceased_still_active(deceased: DataFrame, members: DataFrame) -> DataFrame:
         .join(deaths, "member_id", "inner")
     )
     after = F.when(
-        F.to_date(F.concat(F.col("Periodo").cast("string"), F.lit("01")), "yyyyMMdd") > F.col("death_date"),
+        period_first_day("Periodo") > F.col("death_date"),
         F.col("Periodo"),
     )
     agg = rows.groupBy("member_id").agg(

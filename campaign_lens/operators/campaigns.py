@@ -162,11 +162,15 @@ def overlapping_campaign_pairs(campaigns: DataFrame) -> DataFrame:
     Two intervals overlap exactly when one's start lies inside the other. Each
     campaign's start is joined to the campaign-days of the others, so only
     overlapping pairs are ever produced: an equi-join on the day, no cross join.
+    Only start days are looked up, so a window counts no further than the last
+    of them, however far its end lies.
     """
     w = decode_int_dates(campaigns).where(
         F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date"))
     ).select("cmp_id", "start_date", "end_date")
-    days = w.select(F.col("cmp_id").alias("host"), F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    last_start = w.agg(F.max("start_date")).first()[0]
+    until = F.least("end_date", F.lit(last_start).cast("date"))
+    days = w.select(F.col("cmp_id").alias("host"), F.explode(F.sequence("start_date", until)).alias("day"))
     starts = w.select(F.col("cmp_id").alias("guest"), F.col("start_date").alias("day"))
     hits = days.join(starts, "day").where(F.col("host") != F.col("guest"))
     pairs = hits.select(F.least("host", "guest").alias("cmp_a"), F.greatest("host", "guest").alias("cmp_b")).distinct()
@@ -181,16 +185,15 @@ def overlapping_campaign_pairs(campaigns: DataFrame) -> DataFrame:
 def campaign_overlap_members(campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
     """For overlapping campaign pairs: distinct members sent contacts by both.
 
-    Each sent (campaign, member) pair is tagged with the overlapping pairs its
-    campaign belongs to, once as side a and once as side b; a join on
-    (pair, member) then counts members in both. The pair table is derived from
-    the catalogue and its size is bounded by the catalogue squared.
+    Each sent (campaign, member) pair is repeated for the later campaigns that
+    overlap its own, and met with the plain sent list on (later campaign,
+    member). The pair table is derived from the catalogue and its size is
+    bounded by the catalogue squared.
     """
     pairs = broadcast_if_small(overlapping_campaign_pairs(campaigns))
     sent = sent_members(contacts)
     side_a = sent.join(pairs.select("cmp_a", "cmp_b"), sent["cmp_id"] == pairs["cmp_a"]).select("cmp_a", "cmp_b", "member_id")
-    side_b = sent.join(pairs.select(F.col("cmp_a").alias("pa"), F.col("cmp_b").alias("pb")), sent["cmp_id"] == F.col("pb")).select(
-        F.col("pa").alias("cmp_a"), F.col("pb").alias("cmp_b"), "member_id")
-    shared = side_a.join(side_b, ["cmp_a", "cmp_b", "member_id"]).groupBy("cmp_a", "cmp_b").agg(
+    side_b = sent.select(F.col("cmp_id").alias("cmp_b"), "member_id")
+    shared = side_a.join(side_b, ["cmp_b", "member_id"]).groupBy("cmp_a", "cmp_b").agg(
         F.count(F.lit(1)).cast("bigint").alias("shared_members"))
     return pairs.join(shared, ["cmp_a", "cmp_b"]).select("cmp_a", "cmp_b", "overlap_days", "shared_members")

@@ -185,7 +185,7 @@ def id_key_collisions(df: DataFrame, table_name: str, cmp_col: str, rut_col: str
     )
 
 
-def email_identity_clusters(directory: DataFrame, max_iterations: int = 100) -> DataFrame:
+def email_identity_clusters(directory: DataFrame) -> DataFrame:
     """Connected components of members linked by shared e-mail addresses.
 
     The graph stays bipartite (member - address), so an address shared by many
@@ -204,7 +204,7 @@ def email_identity_clusters(directory: DataFrame, max_iterations: int = 100) ->
         .distinct()
     )
     labels = checkpointed(edges.select("member_id").distinct().withColumn("label", F.col("member_id")))
-    for _ in range(max_iterations):
+    while True:
         email_label = edges.join(labels, "member_id").groupBy("email").agg(F.min("label").alias("elabel"))
         proposed = edges.join(email_label, "email").groupBy("member_id").agg(F.min("elabel").alias("plabel"))
         step = labels.join(proposed, "member_id", "left").select(
@@ -220,8 +220,6 @@ def email_identity_clusters(directory: DataFrame, max_iterations: int = 100) ->
         labels = new.drop("label_old")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("e-mail clusters did not converge; raise max_iterations")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes, "label")

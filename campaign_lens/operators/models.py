@@ -106,17 +106,17 @@ def placement_propensity(merged: DataFrame, placements: DataFrame, campaigns: Da
     """Score the members of ``period``'s snapshot by their chance of taking a campaign loan if contacted.
 
     Examples are sent (campaign, member) pairs of campaigns starting before the
-    period; the label is a loan placed for that campaign and member. Features:
+    period; the label is a loan placed for that campaign and member before it. Features:
     segment and pre-approval of the member in the campaign's start month, and
     the member's prior contacts and opens. Scored members get the features
     they hold at the period's first day.
     """
     first_day = dt.date(period // 100, period % 100, 1)
-    loans = placements.select(F.col("eco_cmp_id").alias("gst_cmp_id"), member_id_of("eco_nom_rut").alias("member_id")).where(
+    loans = placements.where(F.col("eco_fecha_colocacion") < F.lit(first_day)).select(F.col("eco_cmp_id").alias("gst_cmp_id"), member_id_of("eco_nom_rut").alias("member_id")).where(
         F.col("member_id").isNotNull()).distinct().withColumn("took", F.lit(1.0))
     feats = contact_features(merged, campaigns, members)
     pairs = feats.where(F.col("start_date") < F.lit(first_day)).groupBy("gst_cmp_id", "member_id").agg(
-        F.first("segment").alias("segment"), F.max("preapproved_f").alias("preapproved_f"),
+        F.min("segment").alias("segment"), F.max("preapproved_f").alias("preapproved_f"),
         F.min("prior_contacts_log").alias("prior_contacts_log"), F.min("prior_open_rate").alias("prior_open_rate"))
     train = pairs.join(loans, ["gst_cmp_id", "member_id"], "left").withColumn("label", F.coalesce("took", F.lit(0.0)))
     # Every pipeline stage reads the training set; it is built once and cut from its lineage.

@@ -18,5 +18,4 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else for a sort-merge join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df.hint("merge")
+    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")

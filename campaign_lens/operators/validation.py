@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ def register_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Non
 
 def _count_query(spark: SparkSession, sql: str, period) -> DataFrame:
     body = sql.strip().rstrip(";")
-    # Hashing every column makes each returned row fully evaluated, so a rule
-    # whose rows cannot be produced (a bad cast, say) is an error, not a count.
-    wrapped = f"SELECT count(h) AS n FROM (SELECT xxhash64(*) AS h FROM (\n{body}\n) AS rule_rows) AS hashed"
+    # Writing every column as text makes each returned row fully evaluated, so a
+    # rule whose rows cannot be produced (a bad cast, say) is an error, not a count.
+    wrapped = f"SELECT count(h) AS n FROM (SELECT CAST(struct(*) AS STRING) AS h FROM (\n{body}\n) AS rule_rows) AS hashed"
     args = {"period": period} if ":period" in body else None
     return spark.sql(wrapped, args=args) if args else spark.sql(wrapped)
 
@@ -46,12 +47,16 @@ def _run_all(spark: SparkSession, jobs: list[tuple[int, DataFrame]]) -> dict[int
         union = part if union is None else union.unionByName(part)
     try:
         return {r["i"]: r["n"] for r in union.collect()}
-    except Exception:
+    except PySparkException:
         out = {}
         for i, q in jobs:
             try:
                 out[i] = q.first()["n"]
-            except Exception:
+            except PySparkException as exc:
+                # A condition names what is wrong with the query or its data; a
+                # lost executor or a full disk has none and is no rule's fault.
+                if not exc.getCondition():
+                    raise
                 out[i] = None
         return out
 
@@ -74,9 +79,9 @@ def run_validation_rounds(
     prepared, results, query_keys, failed = [], [], {}, set()
     for r_i, (period, run_at) in enumerate(runs):
         for q_i, rule in enumerate(rule_rows):
-            key = r_i * 1_000_000 + q_i
+            key = (r_i, q_i)
             text = rule["Consulta"]
-            if text is None or not text.strip():
+            if text is None:
                 results.append((key, "skipped"))
                 continue
             binding = (text, period if ":period" in text else None)
@@ -84,13 +89,12 @@ def run_validation_rounds(
                 try:
                     prepared.append((len(query_keys), _count_query(spark, text, period)))
                     query_keys[binding] = len(query_keys)
-                except Exception:
+                except PySparkException:
                     failed.add(binding)
             results.append((key, "error" if binding in failed else ("query", query_keys[binding])))
     counts = _run_all(spark, prepared)
     out = []
-    for key, status in results:
-        r_i, q_i = divmod(key, 1_000_000)
+    for (r_i, q_i), status in results:
         period, run_at = runs[r_i]
         rule = rule_rows[q_i]
         n = None

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaign_lens.operators import approx as X
 from campaign_lens.operators import engagement as E
 from campaign_lens.operators import models as M
 from campaign_lens.session import new_run_dir
-from campaign_lens.sources.scan import load_table, load_tables
+from campaign_lens.sources.scan import load_table, load_tables, table_path
 from campaign_lens.plans import sqltext as _q
 
 
@@ -100,18 +101,22 @@ def consolidate_blacklist_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.consolidate_blacklist(load_table(spark, base_dir, "blacklist"))
 
 
-def mail_updates_to_contacts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def mail_updates_to_contacts_job(spark: SparkSession, base_dir: str, roster_map: DataFrame | None = None) -> DataFrame:
     """Merged contacts after folding in collapsed mail actions as MAIL updates.
 
-    The tables hold no roster-to-campaign link, so it is inferred from them:
-    each roster goes to the campaign whose MAIL contacts reached most of its
-    members on the roster's send days.
+    ``roster_map`` (default: the extract's ``roster_map`` table) names each
+    roster's campaign in ``Nomina_Id`` and ``Camp_Id``. A roster that it does not
+    list goes to a campaign only if that one's MAIL contacts reached more than
+    half of its members on its send days. Actions of any other roster, or of one
+    listed without a campaign, add nothing.
     """
     t = load_tables(spark, base_dir, ("mail_log", "contacts"))
     merged = E.merge_contacts(t["contacts"])
     collapsed = E.collapse_mail_log(t["mail_log"])
-    roster_map = E.infer_roster_campaigns(collapsed, merged)
-    updates = E.mail_updates(collapsed, roster_map)
+    given = spark.read.parquet(table_path(base_dir, "roster_map")) if roster_map is None else roster_map
+    given = given.select(F.col("Nomina_Id").cast("bigint").alias("roster_id"), F.col("Camp_Id").cast("bigint").alias("campaign_id"))
+    inferred = E.infer_roster_campaigns(collapsed, merged).join(given, "roster_id", "left_anti").select("roster_id", "campaign_id")
+    updates = E.mail_updates(collapsed, given.where("campaign_id IS NOT NULL").unionByName(inferred))
     return E.fold_contacts(merged.drop("gst_nom_rut").unionByName(updates))
 
 

@@ -95,7 +95,10 @@ def load_member_periods(members: DataFrame, store: str) -> list[int]:
             raise
         done = set()
     # The period list is small (one value per month) and drives one write each.
-    periods = sorted(r["Periodo"] for r in members.select("Periodo").distinct().collect() if r["Periodo"] is not None)
+    found = [r["Periodo"] for r in members.select("Periodo").distinct().collect()]
+    if None in found:
+        raise ValueError("members without a period cannot be stored by period")
+    periods = sorted(found)
     written = []
     for p in periods:
         if p in done:

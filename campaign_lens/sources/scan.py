@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lens.sources.contracts import CONTRACTS, TableContract
@@ -31,16 +32,22 @@ def typed_scan(
 ) -> DataFrame:
     """Read ``path`` with exactly the contract's columns, order and types.
 
-    Parquet footers are compared with the declaration before the scan (a
-    metadata read), so an ``int`` file column is never widened into a declared
-    ``bigint``. CSV and JSON lines are parsed in FAILFAST mode under the
+    The footers of all Parquet files are compared with the declaration before
+    the scan (a distributed metadata read), so an ``int`` column of any file is
+    never widened into a declared ``bigint``. CSV and JSON lines are parsed in FAILFAST mode under the
     declared schema. Values are returned as stored: case, blanks, repeated rows
     and nulls in required columns are all kept.
     """
     contract = _contract(contract)
     schema = contract.schema
     if format == "parquet":
-        stored = spark.read.options(**(options or {})).parquet(path).schema
+        files = spark.read.option("mergeSchema", "true").options(**(options or {}))
+        try:
+            stored = files.parquet(path).schema
+        except PySparkException as exc:
+            if "CANNOT_MERGE" in str(exc):
+                raise SchemaMismatch(f"{contract.name} at {path}: files differ in their column types") from exc
+            raise
         stored_types = {f.name: f.dataType for f in stored.fields}
         problems = []
         for f in schema.fields:

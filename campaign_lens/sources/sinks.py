@@ -13,7 +13,7 @@ from campaign_lens.operators.quality import key_parts, length_fault
 from campaign_lens.session import checkpointed
 from campaign_lens.sources.contracts import CONTRACTS, TableContract
 
-REJECT_REASONS = ("null_key", "too_long", "duplicate_key", "key_stored")
+REJECT_REASONS = ("null_key", "null_value", "too_long", "duplicate_key", "key_stored")
 
 
 def _contract(c: TableContract | str) -> TableContract:
@@ -75,7 +75,8 @@ def batch_verdicts(batches: DataFrame, contract: TableContract | str, batch_cols
 def append_rows(batch: DataFrame, contract: TableContract | str, path: str) -> AppendResult:
     """Append ``batch`` to the keyed store at ``path``, or reject it whole.
 
-    The batch is checked as one group (a single aggregate job); only a clean
+    A null in a required column or a text over its bound rejects the batch in
+    every table, as does a repeated or stored key in a keyed one. Only a clean
     batch is written, so a rejected batch leaves the store unchanged. Keyless
     tables accept repeated rows. Assumes a single writer per store.
     """
@@ -89,9 +90,11 @@ def append_rows(batch: DataFrame, contract: TableContract | str, path: str) -> A
         row = v[0]
         if not row["accepted"]:
             return AppendResult(False, row["reason"], row["batch_rows"])
-        n = row["batch_rows"]
-    else:
-        n = data.count()
+    null = F.greatest(*[F.col(c).isNull() for c in contract.required], F.lit(False), F.lit(False))
+    found = data.agg(F.count(F.lit(1)).alias("n"), F.max(null).alias("null"), F.max(length_fault(contract)).alias("long")).first()
+    n = found["n"]
+    if found["null"] or found["long"]:
+        return AppendResult(False, "null_value" if found["null"] else "too_long", n)
     data.write.mode("append").parquet(path)
     return AppendResult(True, None, n)
 
