@@ -159,9 +159,9 @@ def fit_models(grams: DataFrame) -> ContextModels | None:
     where = pd.MultiIndex.from_frame(contexts)
     for label in labels:
         own = kept[kept["label"] == label]
-        counts = np.zeros((n, 256))
+        counts = np.zeros((n, 256), np.float32)
         counts[where.get_indexer(pd.MultiIndex.from_frame(own[["order", "context"]])), own["byte"]] = own["n"]
-        chance = np.full((n, 256), 1 / 256)
+        chance = np.full((n, 256), 1 / 256, np.float32)
         for order in range(ORDER + 1):
             at = np.flatnonzero(orders == order)
             shorter = chance[parent[at]] if order else chance[at]
@@ -170,7 +170,7 @@ def fit_models(grams: DataFrame) -> ContextModels | None:
             rest = np.where(seen, 0, shorter)
             left = rest.sum(1, keepdims=True)
             escape = np.where(left > 0, distinct / np.maximum(total + distinct, 1), 0)
-            here = np.where(seen, counts[at] / np.maximum(total, 1) * (1 - escape), escape * rest / np.maximum(left, 1e-300))
+            here = np.where(seen, counts[at] / np.maximum(total, 1) * (1 - escape), escape * rest / np.maximum(left, 1e-30))
             chance[at] = np.where(total > 0, here, shorter)
         costs.append(-np.log2(chance).astype(np.float32).ravel())
     return ContextModels(labels, child.ravel(), np.stack(costs))
