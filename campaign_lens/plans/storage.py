@@ -5,12 +5,11 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.operators import quality as Q
-from campaign_lens.session import new_run_dir
+from campaign_lens.session import job_dir, new_run_dir
 from campaign_lens.sources import sinks as S
 from campaign_lens.sources.contracts import CONTRACTS, RAW_TABLES
 from campaign_lens.sources.scan import load_table
@@ -19,31 +18,31 @@ INGEST_SCHEMA = ("table_name string, rows_read bigint, null_violations bigint, l
                  "key_violations bigint, rows_quarantined bigint, rows_written bigint")
 
 
-def ingest_table(spark: SparkSession, base_dir: str, name: str, out_dir: str) -> DataFrame:
+def ingest_table(spark: SparkSession, base_dir: str, name: str, out_dir: str) -> tuple:
     """Typed read of one raw table, fault flags per row, accepted and quarantined outputs.
 
     Accepted rows go to ``<out_dir>/typed/<name>`` with declared columns and
     values unchanged; faulty rows go to ``<out_dir>/quarantine/<name>`` with
-    their fault kinds. Both outputs are replaced on a rerun. Returns the
-    table's one-row report.
+    their fault kinds. Both outputs are replaced on a rerun. Faults are counted
+    while the accepted rows are written. Returns the table's row of the report.
     """
     contract = CONTRACTS[name]
-    flagged = Q.flag_faults(load_table(spark, base_dir, name), contract).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = F.col("null_fault") | F.col("length_fault") | F.col("key_fault")
-        flagged.where(~bad).select(*contract.column_names).write.mode("overwrite").parquet(os.path.join(out_dir, "typed", name))
-        kinds = F.array_compact(F.array(
-            F.when(F.col("null_fault"), F.lit("null")), F.when(F.col("length_fault"), F.lit("length")),
-            F.when(F.col("key_fault"), F.lit("key"))))
-        flagged.where(bad).select(*contract.column_names, kinds.alias("faults")).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine", name))
-        rep = flagged.agg(
-            F.count(F.lit(1)).alias("rows_read"), F.count_if("null_fault").alias("null_violations"),
-            F.count_if("length_fault").alias("length_violations"), F.count_if("key_fault").alias("key_violations"),
-            F.count_if(bad).alias("rows_quarantined"),
-        ).first()
-    finally:
-        flagged.unpersist()
+    flagged = Q.flag_faults(load_table(spark, base_dir, name), contract)
+    bad = F.col("null_fault") | F.col("length_fault") | F.col("key_fault")
+    counts = Observation()
+    flagged.observe(
+        counts, F.count(F.lit(1)).alias("rows_read"), F.count_if("null_fault").alias("null_violations"),
+        F.count_if("length_fault").alias("length_violations"), F.count_if("key_fault").alias("key_violations"),
+        F.count_if(bad).alias("rows_quarantined"),
+    ).where(~bad).select(*contract.column_names).write.mode("overwrite").parquet(os.path.join(out_dir, "typed", name))
+    rep = counts.get
+    kinds = F.array_compact(F.array(
+        F.when(F.col("null_fault"), F.lit("null")), F.when(F.col("length_fault"), F.lit("length")),
+        F.when(F.col("key_fault"), F.lit("key"))))
+    faulty = flagged.where(bad).select(*contract.column_names, kinds.alias("faults"))
+    if not rep["rows_quarantined"]:  # nothing to read the table again for
+        faulty = spark.createDataFrame([], faulty.schema)
+    faulty.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", name))
     return (name, rep["rows_read"], rep["null_violations"], rep["length_violations"], rep["key_violations"],
             rep["rows_quarantined"], rep["rows_read"] - rep["rows_quarantined"])
 
@@ -53,9 +52,11 @@ def ingest_raw_tables_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Ingest every raw table and report rows read, faults, quarantined and written per table.
 
     Tables are independent, so up to ``concurrent_tables`` of them are
-    submitted at once and small tables do not leave the cluster idle.
+    submitted at once and small tables do not leave the cluster idle. Without
+    ``out_dir``, an application's runs over one extract share a folder, so each
+    replaces the outputs of the one before.
     """
-    out = out_dir or new_run_dir(spark, "ingest")
+    out = out_dir or job_dir(spark, "ingest", base_dir)
     with ThreadPoolExecutor(max_workers=concurrent_tables) as pool:
         rows = list(pool.map(lambda name: ingest_table(spark, base_dir, name, out), tables))
     return spark.createDataFrame(rows, INGEST_SCHEMA)
@@ -82,9 +83,10 @@ def write_key_ordered_job(spark: SparkSession, base_dir: str, out_dir: str | Non
 def load_member_periods(members: DataFrame, store: str) -> list[int]:
     """Write each ``Periodo`` of ``members`` as its own partition of ``store``, resumably.
 
-    A period is marked done, in ``<store>/_periods_done``, only after its
-    partition is fully written; a rerun skips done periods and rewrites a
-    period whose write was interrupted. Returns the periods written now.
+    One pass over the rows splits all periods that are not done yet. A period is
+    marked done, in ``<store>/_periods_done``, only after its partition is fully
+    written; a rerun skips done periods and replaces the partition of a period
+    whose write was interrupted. Returns the periods written now.
     """
     spark = members.sparkSession
     done_path = os.path.join(store, "_periods_done")
@@ -94,20 +96,16 @@ def load_member_periods(members: DataFrame, store: str) -> list[int]:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
             raise
         done = set()
-    # The period list is small (one value per month) and drives one write each.
+    # The period list is small: one value per month.
     found = [r["Periodo"] for r in members.select("Periodo").distinct().collect()]
     if None in found:
         raise ValueError("members without a period cannot be stored by period")
-    periods = sorted(found)
-    written = []
-    for p in periods:
-        if p in done:
-            continue
-        part = os.path.join(store, f"Periodo={p}")
-        members.where(F.col("Periodo") == F.lit(p)).drop("Periodo").write.mode("overwrite").parquet(part)
-        spark.createDataFrame([(p,)], "Periodo int").write.mode("append").parquet(done_path)
-        written.append(p)
-    return written
+    pending = sorted(set(found) - done)
+    if pending:
+        members.where(F.col("Periodo").isin(pending)).hint("rebalance", "Periodo").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("Periodo").parquet(store)
+        spark.createDataFrame([(p,) for p in pending], "Periodo int").coalesce(1).write.mode("append").parquet(done_path)
+    return pending
 
 
 def period_report(store: DataFrame) -> DataFrame:
@@ -124,8 +122,12 @@ def period_report(store: DataFrame) -> DataFrame:
 
 
 def load_member_periods_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    """Load members one period at a time into a period-partitioned store and report each period."""
-    path = store or new_run_dir(spark, "member_periods")
+    """Load the periods that a period-partitioned store lacks and report each period.
+
+    Without ``store``, an application's runs over one extract share a store; name
+    one to go on where an earlier application stopped.
+    """
+    path = store or job_dir(spark, "member_periods", base_dir)
     load_member_periods(load_table(spark, base_dir, "members"), path)
     schema = "Afiliado_Rut int, Segmento string, PreAprobado int, Periodo int"
     loaded = spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "Periodo=*"))

@@ -62,6 +62,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "campaign_lens", job, uuid.uuid4().hex)
 
 
+def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The shared folder that every call of ``job`` over the same inputs uses in this application."""
+    key = uuid.uuid5(uuid.NAMESPACE_URL, "\n".join((spark.sparkContext.applicationId, *inputs)))
+    return os.path.join(shared_dir(spark), "campaign_lens", job, key.hex)
+
+
 def checkpointed(df):
     """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
 

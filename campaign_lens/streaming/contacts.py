@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.operators.engagement import CONTACT_KEY, contact_updates, fold_contacts
-from campaign_lens.streaming.common import batch_folder, drain, read_changes, read_table_stream
+from campaign_lens.streaming.common import SNAPSHOT_BATCHES, batch_folder, compact, drain, read_changes, read_table_stream
 
 STATE_SCHEMA = ("gst_cmp_id bigint, member_id bigint, gst_canal string, gst_fecha timestamp_ntz, gst_enviado boolean, "
                 "gst_recibido smallint, gst_abierto boolean, gst_click boolean, gst_desuscrito boolean")
 
 
 def run_contacts_upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                               max_files_per_trigger: int | None = None) -> None:
+                               max_files_per_trigger: int | None = None, snapshot_batches: int = SNAPSHOT_BATCHES) -> None:
     """Fold the contact files available in ``source_dir`` into the keyed table and stop (resumable).
 
     A streaming aggregation on the contact key keeps each key's merged state in
     the state store; every micro-batch writes the keys it changed, with their
-    full merged values, to ``<out_dir>/changes/batch_id=N``. Late, repeated and
-    out-of-order updates are absorbed by the merge itself.
+    full merged values, to ``<out_dir>/changes/batch_id=N``, and every
+    ``snapshot_batches`` batches the whole table is stored anew. Late, repeated
+    and out-of-order updates are absorbed by the merge itself.
     """
     updates = contact_updates(read_table_stream(spark, "contacts", source_dir, max_files_per_trigger))
     state = updates.groupBy(*CONTACT_KEY).agg(
@@ -32,10 +33,11 @@ def run_contacts_upsert_stream(spark: SparkSession, source_dir: str, out_dir: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        compact(batch.sparkSession, root, STATE_SCHEMA, fold_contacts, batch_id, snapshot_batches)
 
     drain(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
 
 
 def keyed_contacts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The keyed contacts table: the fold of every change written so far."""
+    """The keyed contacts table: its latest snapshot with the changes since."""
     return fold_contacts(read_changes(spark, os.path.join(out_dir, "changes"), STATE_SCHEMA))

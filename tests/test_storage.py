@@ -136,3 +136,25 @@ def test_load_member_periods_resumes(spark, small_dir, tmp_dir):
     rep = {r["Periodo"]: r["n_rows"] for r in load_member_periods_job(spark, small_dir, store).collect()}
     want = {r["Periodo"]: r["count"] for r in m.groupBy("Periodo").count().collect()}
     assert rep == want
+
+
+def test_storage_jobs_reuse_their_folders(spark, odd_dir, small_dir):
+    from campaign_lens.plans.storage import ingest_raw_tables_job, load_member_periods_job
+    from campaign_lens.session import job_dir
+    for _ in range(2):
+        rep = ingest_raw_tables_job(spark, odd_dir, tables=("members",)).first()
+        typed = spark.read.parquet(os.path.join(job_dir(spark, "ingest", odd_dir), "typed", "members"))
+        assert typed.count() == rep["rows_written"]
+    store = os.path.join(job_dir(spark, "member_periods", small_dir), "Periodo=*")
+    first = load_member_periods_job(spark, small_dir).collect()
+    files = set(spark.read.parquet(store).inputFiles())
+    again = load_member_periods_job(spark, small_dir).collect()
+    assert sorted(first) == sorted(again) and set(spark.read.parquet(store).inputFiles()) == files
+
+
+def test_ingest_an_empty_table(spark, odd_dir, tmp_dir):
+    from campaign_lens.plans.storage import ingest_raw_tables_job
+    for name in ("members", "contacts"):
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).limit(0).write.parquet(os.path.join(tmp_dir, f"{name}.parquet"))
+    rep = ingest_raw_tables_job(spark, tmp_dir, os.path.join(tmp_dir, "out"), tables=("members", "contacts")).collect()
+    assert [tuple(r)[1:] for r in rep] == [(0,) * 6] * 2

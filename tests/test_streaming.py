@@ -7,9 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from campaign_lens.operators import engagement as E
+from campaign_lens.streaming.common import batch_folder, compact, read_changes
 from campaign_lens.streaming.contacts import keyed_contacts, run_contacts_upsert_stream
 from campaign_lens.streaming.mail import (
     appended_blacklist,
+    blacklist_table,
     mail_metrics_state,
     run_mail_metrics_stream,
     run_unsubscribe_blacklist_stream,
@@ -30,14 +32,14 @@ def _arrive(df, landing, run, parts=3):
 def test_mail_metrics_stream(spark, small_dir, tmp_dir):
     log = spark.read.parquet(f"{small_dir}/mail_log.parquet")
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
-    _arrive(log, os.path.join(tmp_dir, "in"), lambda src: run_mail_metrics_stream(spark, src, out, ckpt))
+    _arrive(log, os.path.join(tmp_dir, "in"), lambda src: run_mail_metrics_stream(spark, src, out, ckpt, snapshot_batches=3))
     assert rows_of(mail_metrics_state(spark, out)) == rows_of(E.mail_roster_metrics(E.collapse_mail_log(log)))
 
 
 def test_contacts_upsert_stream(spark, odd_dir, tmp_dir):
     raw = spark.read.parquet(f"{odd_dir}/contacts.parquet")
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
-    _arrive(raw, os.path.join(tmp_dir, "in"), lambda src: run_contacts_upsert_stream(spark, src, out, ckpt))
+    _arrive(raw, os.path.join(tmp_dir, "in"), lambda src: run_contacts_upsert_stream(spark, src, out, ckpt, snapshot_batches=2))
     assert rows_of(keyed_contacts(spark, out)) == rows_of(E.merge_contacts(raw))
 
 
@@ -49,3 +51,19 @@ def test_unsubscribe_stream(spark, small_dir, tmp_dir):
     got = appended_blacklist(spark, out)
     assert got.count() == got.distinct().count()
     assert rows_of(got) == rows_of(E.extend_blacklist(bl, E.collapse_mail_log(log)))
+    assert rows_of(blacklist_table(spark, out)) == rows_of(bl.unionByName(got))
+
+
+def test_changes_before_a_snapshot_are_not_read(spark, tmp_dir):
+    schema = "k long, v long"
+
+    def fold(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    for batch, rows in enumerate([[(1, 1), (2, 5)], [(1, 3)], [(3, 7)]]):
+        for _ in range(2):  # every batch is replayed
+            spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(batch_folder(tmp_dir, batch))
+            compact(spark, tmp_dir, schema, fold, batch, every=2)
+    # A row that would show if the first changes were still read.
+    spark.createDataFrame([(9, 9)], schema).write.mode("overwrite").parquet(batch_folder(tmp_dir, 0))
+    assert sorted(map(tuple, read_changes(spark, tmp_dir, schema).collect())) == [(1, 3), (2, 5), (3, 7)]
