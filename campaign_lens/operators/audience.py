@@ -281,7 +281,8 @@ def apply_cascade(
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        hits.append(aud.join(union, list(on), "inner").select(*keys, "segment", "source"))
+        listed = union.groupBy(*on).agg(F.collect_set("source").alias("sources"))  # an id listed often is one row
+        hits.append(aud.join(listed, list(on), "inner").select(*keys, "segment", F.explode("sources").alias("source")))
 
     out = audience.select(*keys, "segment")
     if not hits:

@@ -106,9 +106,9 @@ def find_orphans(child: DataFrame, child_key, parent: DataFrame, parent_key, chi
     p = parent.select(parent_key.alias("orphan_key") if not isinstance(parent_key, str) else F.col(parent_key).cast("bigint").alias("orphan_key"))
     return (
         c.where(F.col("orphan_key").isNotNull())
-        .join(p.where(F.col("orphan_key").isNotNull()), "orphan_key", "left_anti")
-        .groupBy("orphan_key")
+        .groupBy("orphan_key")  # before the join, so a hot key is one row there
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+        .join(p.where(F.col("orphan_key").isNotNull()), "orphan_key", "left_anti")
         .select(F.lit(child_name).alias("child"), F.lit(parent_name).alias("parent"), F.col("orphan_key").cast("bigint"), "n_rows")
     )
 

@@ -161,21 +161,17 @@ def first_touch_attribution(placements: DataFrame, merged: DataFrame) -> DataFra
     Touches of a loan are the merged contacts of its (campaign, member), any
     channel, sent and dated at or before the placement; the earliest wins,
     ties to the smallest channel name. Loans without a touch are ``NONE``.
-    A (campaign, member) has one merged row per channel, so its touches fold
-    into a sorted array of at most a few entries, joined to the loans on a
-    unique key; every loan row is counted once, copies included.
+    The earliest touch of each (campaign, member) joins the loans on a unique
+    key, so every loan row is counted once, copies included.
     """
     loans = keyed_loans(placements).select("eco_cmp_id", "member_id", "eco_fecha_colocacion", "eco_monto_credito_neto")
     touches = (
         merged.where(F.col("gst_enviado") & F.col("gst_fecha").isNotNull())
         .groupBy(F.col("gst_cmp_id").alias("eco_cmp_id"), "member_id")
-        .agg(F.array_sort(F.collect_list(F.struct("gst_fecha", "gst_canal"))).alias("touches"))
+        .agg(F.min(F.struct("gst_fecha", "gst_canal")).alias("touch"))
     )
     j = loans.join(touches, ["eco_cmp_id", "member_id"], "left")
-    placed = F.col("eco_fecha_colocacion")
-    before = F.filter(F.coalesce("touches", F.array().cast("array<struct<gst_fecha:timestamp_ntz,gst_canal:string>>")),
-                      lambda t: t["gst_fecha"] <= placed)
-    credited = F.when(placed.isNotNull() & (F.size(before) > 0), before[0]["gst_canal"]).otherwise(F.lit("NONE"))
+    credited = F.when(F.col("touch.gst_fecha") <= F.col("eco_fecha_colocacion"), F.col("touch.gst_canal")).otherwise(F.lit("NONE"))
     return j.groupBy("eco_cmp_id", credited.alias("credited_channel")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_loans"),
         F.coalesce(F.sum("eco_monto_credito_neto"), F.lit(0)).cast(MONEY).alias("net_total"))
