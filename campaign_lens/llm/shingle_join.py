@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.llm.components import connected_components
@@ -122,19 +123,27 @@ def _least(n: int) -> int:
 
 
 def _first_look(docs: DataFrame) -> DataFrame:
-    """Per document: its set's size and identity, and its smallest hashes."""
+    """Per document: its set's size and identity, and its smallest hashes.
 
-    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``text_key`` tells rows apart that share a ``doc_id`` but not a text.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher()
         for batch in batches:
             sizes, ids, low = [], [], []
-            for own in hasher.sets(batch["text"]):
+            for own in hasher.sets(x.as_py() for x in batch["text"]):
                 sizes.append(len(own))
                 ids.append(int(np.add.reduce(_mix(own + np.uint64(len(own))), dtype=np.uint64).view(np.int64)))
                 low.append(own[: len(own) - _least(len(own)) + max(1, int(EXTRA * len(own)))].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "set_id": ids, "low": low})
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], *(pa.array(x, pa.int64()) for x in (sizes, ids)), pa.array(low, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n", "set_id", "low"],
+            )
 
-    return docs.select("doc_id", "text").mapInPandas(look, "doc_id long, n long, set_id long, low array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        look, "doc_id long, text_key long, n long, set_id long, low array<long>"
+    )
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
@@ -217,25 +226,24 @@ def _join_block(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
+def _linked_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n`` and ``first`` of every row.
 
-    A text is lower-cased (A-Z) and split at ASCII white space. One with fewer
-    than five words has all of them as its only shingle; one without words has
-    none and links with nothing. ``component_id`` is the smallest ``doc_id`` that
-    links reach, the document's own included.
+    ``first`` names the first row that links reach: the one with the smallest
+    ``doc_id``, then ``text_key``; null ids come last. It is null without words.
     """
-    spark = docs.sparkSession
     look = written(_first_look(docs), "shingles")
-    sets = look.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"))
+    sets = look.where("n > 0").groupBy("set_id", "n").agg(F.min(
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("copies"))
     low = look.where("n > 0").select("set_id", F.explode("low").alias("shingle"))
     shared = low.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("shingle")
     seen = low.join(shared, "shingle").groupBy("set_id").agg(F.count(F.lit(1)).alias("seen"))
     # A linked pair has this many of the smallest hashes in common.
     must = F.greatest(F.lit(1), F.floor(F.col("n") * EXTRA * SHARED / WHOLE))
-    open_sets = written(sets.join(seen, "set_id").where(F.col("seen") >= must * F.col("copies")).select("set_id", "n", "first_doc"), "open-sets")
-    wanted = broadcast_if_small(open_sets.select(F.col("first_doc").alias("doc_id"), "set_id"))
-    whole = written(_whole_sets(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])), "whole-sets")
+    open_sets = written(sets.join(seen, "set_id").where(F.col("seen") >= must * F.col("copies")).select("set_id", "n", "first"), "open-sets")
+    wanted = broadcast_if_small(open_sets.select("first.doc_id", "first.text_key", "set_id"))
+    texts = docs.select("doc_id", "text").join(wanted, _same_row(docs, wanted)).select("set_id", "text")
+    whole = written(_whole_sets(texts.dropDuplicates(["set_id"])), "whole-sets")
 
     each = whole.select("set_id", F.explode("shingle").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
@@ -261,12 +269,28 @@ def link_documents(docs: DataFrame) -> DataFrame:
     links = ordered.join(blocks, "set_id").groupBy("component", "block").applyInPandas(_join_block, "a long, b long")
     linked = connected_components(links)
 
-    named = linked.join(sets, linked["node"] == sets["set_id"]).select("component", "set_id", "first_doc")
-    smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    ids = sets.join(named.join(smallest, "component").select("set_id", "component_id"), "set_id", "left").select(
-        "set_id", F.coalesce("component_id", "first_doc").alias("component_id"))
-    return look.join(ids, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    named = linked.join(sets, linked["node"] == sets["set_id"]).select("component", "set_id", "first")
+    smallest = named.groupBy("component").agg(F.min("first").alias("reached"))
+    ids = sets.join(named.join(smallest, "component").select("set_id", "reached"), "set_id", "left").select(
+        "set_id", F.coalesce("reached", "first").alias("first"))
+    return look.join(ids, "set_id", "left").select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.col("first")).alias("first"))
+
+
+def _same_row(docs: DataFrame, keys: DataFrame) -> Column:
+    return (F.xxhash64(docs["text"]) == keys["text_key"]) & docs["doc_id"].eqNullSafe(keys["doc_id"])
+
+
+def link_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
+
+    A text is lower-cased (A-Z) and split at ASCII white space. One with fewer
+    than five words has all of them as its only shingle; one without words has
+    none and links with nothing. ``component_id`` is the smallest ``doc_id`` that
+    links reach, the document's own included. Rows may share a ``doc_id``: each
+    is linked by its own text.
+    """
+    return _linked_rows(docs).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def link_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,6 +299,19 @@ def link_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document (the smallest id) of each group of near copies."""
-    others = link_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near copies.
+
+    It is the row with the smallest ``doc_id``; a null id stays only if the group
+    has no other. Of repeated rows one stays. Texts without words are nobody's
+    copies and all stay.
+    """
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    surplus = written(
+        _linked_rows(docs).where("n > 0").groupBy("doc_id", "text_key", stays.alias("stays")).agg(F.count(F.lit(1)).alias("times"))
+        .where("not stays or times > 1").select("doc_id", "text_key", "stays"),
+        "surplus-copies",
+    )
+    copies, repeated = broadcast_if_small(surplus), broadcast_if_small(surplus.where("stays"))
+    return docs.join(copies, _same_row(docs, copies), "left_anti").union(
+        docs.join(repeated, _same_row(docs, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    )

@@ -109,6 +109,16 @@ def test_near_copies_equal_brute_force(spark, docs):
     assert keep_one_of_each(docs).columns == docs.columns
 
 
+def test_rows_that_share_an_id_are_linked_by_their_own_texts(spark):
+    text, other = prose(1, 60), prose(2, 60)
+    rows = [(7, other), (7, text), (7, text), (3, text.upper()), (None, text + " more"), (None, prose(3, 60)), (None, prose(3, 60)), (8, other + " more"), (9, ""), (9, "")]
+    table = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, text_key string")
+    got = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in link_documents(table).collect())
+    assert got == [(0, 57, 0), (0, 57, 0), (0, 58, 3), (3, 57, 3), (7, 57, 3), (7, 57, 3), (7, 57, 7), (8, 58, 7), (9, 0, 9), (9, 0, 9)]
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in keep_one_of_each(table).collect())
+    assert kept == sorted([(0, prose(3, 60)), (3, text.upper()), (7, other), (9, ""), (9, "")])
+
+
 def test_mix_meets_its_targets(spark, docs):
     assert target_words({"b": 10, "a": 10, None: 100}) == pytest.approx({"a": 30, "b": 30, None: 60})
     mixed = mix_sources(docs)
