@@ -11,7 +11,7 @@ Two documents link when their sets' Jaccard similarity is at least 0.8.
 3. In each group the ordered sets form a prefix tree. One walk over it adds up the
    overlap of every branch with all sets at once, so sets with a common beginning
    share that work. A set is given up where even all remaining shingles could not
-   make a link, and a branch once no set is left.
+   make a link, and a branch once all sets left are linked already.
 """
 
 from __future__ import annotations
@@ -196,7 +196,8 @@ def tree_links(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
                 # Whatever follows, the union keeps what a set has missed so far.
                 overlap[SHARED * (sizes + depth - overlap) > WHOLE * sizes] = LOST
                 path.append((depth, overlap))
-                if len(np.unique(root[overlap > 0])) < 2:
+                held = root[overlap >= 0]  # also sets that may share only what follows
+                if (held == held[0]).all():
                     finished = depth
                     break
         if finished is not None:

@@ -15,7 +15,7 @@ from campaign_lens.llm.language import identify_languages, identify_languages_jo
 from campaign_lens.llm.mixing import mix_sources, repeat_by_mix, target_words
 from campaign_lens.llm.packing import best_fit, pack_documents, pack_lengths, tokenize_pieces
 from campaign_lens.llm.sharding import shard_documents
-from campaign_lens.llm.shingle_join import keep_one_of_each, link_documents
+from campaign_lens.llm.shingle_join import keep_one_of_each, link_documents, tree_links
 from campaign_lens.llm.toxicity import drop_toxic, score_toxicity, score_toxicity_job
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, shard string, held_out string"
@@ -109,6 +109,37 @@ def test_near_copies_equal_brute_force(spark, docs):
     assert keep_one_of_each(docs).columns == docs.columns
 
 
+def crossing_branches():
+    """H links only the Is, G only the Js, and every I every J, in branches that start with different shingles."""
+    p, x, y, u, v, i_own, j_own, core = 0, 1, 2, 3, 4, range(5, 11), range(11, 17), range(17, 109)
+    return [[p, u, *i_own, *core[:85]], [p, v, *j_own, *core[7:]], [x, u, *i_own, *core], [x, *i_own, *core], [y, v, *j_own, *core], [y, *j_own, *core]]
+
+
+def chains_of_versions(seed):
+    """Texts that change a few shingles at a time; edits also occur in other chains."""
+    rng, made = random.Random(seed), []
+    for _ in range(5):
+        now = set(rng.sample(range(60, 200), 80))
+        for _ in range(12):
+            now = now - set(rng.sample(sorted(now), 7)) | set(rng.sample(range(60), 7))
+            made.append(sorted(now))
+        made.append(sorted(set(made[-1][9:]) | set(made[0][:9])))
+    return made
+
+
+@pytest.mark.parametrize("sets", [crossing_branches(), *map(chains_of_versions, range(20))])
+def test_no_link_is_lost_between_branches(sets):
+    sizes = [max(100, len(s)) if len(sets) == 6 else len(s) for s in sets]
+    name = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            shared = len(set(sets[a]) & set(sets[b]))
+            if 100 * shared >= 80 * (sizes[a] + sizes[b] - shared):
+                low, high = sorted((name[a], name[b]))
+                name = [low if n == high else n for n in name]
+    assert tree_links([np.array(s) for s in sets], np.array(sizes)).tolist() == name
+
+
 def test_rows_that_share_an_id_are_linked_by_their_own_texts(spark):
     text, other = prose(1, 60), prose(2, 60)
     rows = [(7, other), (7, text), (7, text), (3, text.upper()), (None, text + " more"), (None, prose(3, 60)), (None, prose(3, 60)), (8, other + " more"), (9, ""), (9, "")]
