@@ -3,9 +3,10 @@
 A page is read as a stream of block elements and text slots. Streams of the same
 host are aligned one after another: elements that repeat side by side fold into a
 repeated group, elements that only some pages have become optional, and texts
-become slots. The result is one union-free expression per host, its wrapper, that
-also knows how much text each slot holds. The wrapper's richest part is the host's
-main text; menus, notices, adverts, forms and comments inside it are left out.
+become slots. The result is one union-free expression per host, its wrapper. For
+the slots of each element path it is also known how much text they hold and whether
+that text differs between pages. What every page repeats is the host's template;
+the rest of the main part, without menus, adverts, forms and comments, is the text.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,10 @@ OTHER_NAMES = frozenset(
     " recommended comment comments reply replies disqus discussion respond widget pagination pager complementary contentinfo search".split()
 )
 TEXT = "#"
+HEADING = re.compile(r"h[1-6]\b")
+#: A slot is template if this share of a host's pages has it, always with one text.
+#: Fewer pages than ``TEMPLATE_PAGES`` may be versions of one article.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 3
 #: A part of the page is its main text if it holds this share of what its parent holds.
 DOMINANT = 0.6
 
@@ -195,43 +201,70 @@ def main_part(slots: dict[str, int]) -> str:
         part = best
 
 
-def _joined(wrappers: Iterator[tuple[str, str]]) -> tuple[list, Counter]:
-    items, slots = None, Counter()
-    for own, text in wrappers:
-        own = json.loads(own)
-        items = own if items is None or items == own else align(items, own)
-        slots.update(json.loads(text))
-    return items or [], slots
+def page_slots(found: list[tuple[tuple[str, ...], str]]) -> dict[str, list]:
+    """For each element path of a page: characters, pages (1), and a mark of its texts."""
+    texts: dict[str, list[str]] = {}
+    for path, text in found:
+        texts.setdefault("/".join(path), []).append(text)
+    return {path: [sum(map(len, own)), 1, crc32("\n".join(own).encode("utf-8", "replace"))] for path, own in texts.items()}
+
+
+def add_slots(slots: dict[str, list], more: dict[str, list]) -> None:
+    """Add up slots of several pages; the mark becomes None where texts differ."""
+    for path, (size, pages, mark) in more.items():
+        if own := slots.get(path):
+            slots[path] = [own[0] + size, own[1] + pages, mark if own[2] == mark else None]
+        else:
+            slots[path] = [size, pages, mark]
+
+
+def template_slots(slots: dict[str, list], pages: int) -> list[str]:
+    """Paths whose text the host repeats on its pages; none if no text differs."""
+    if all(mark is not None for _, _, mark in slots.values()):
+        return []
+    return sorted(path for path, (_, n, mark) in slots.items() if mark is not None and n >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages))
+
+
+def _host_row(host: str, items: list, slots: dict[str, list], pages: int) -> dict:
+    template = template_slots(slots, pages)
+    part = main_part({path: size for path, (size, _, _) in slots.items() if path not in set(template)})
+    return {"host": host, "wrapper": expression(items), "main_part": part, "template": template}
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (an expression) and ``main_part`` of every host.
+    """``host``, ``wrapper`` (an expression), ``main_part`` and ``template`` of every host.
 
-    Every page takes part. Each task first joins its own pages of a host, so one
-    wrapper per host and task is left to be joined, however many pages it has.
+    ``template`` lists the element paths whose text the pages repeat. Every page
+    takes part. Each task first joins its own pages of a host, so one wrapper per
+    host and task is left to be joined, however many pages it has.
     """
 
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items, slots = {}, {}
+        items, slots, count = {}, {}, Counter()
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 found = blocks(page)
                 mine = page_items(found)
                 if host not in items:
-                    items[host], slots[host] = mine, Counter()
+                    items[host], slots[host] = mine, {}
                 elif items[host] != mine:
                     items[host] = align(items[host], mine)
-                for path, text in found:
-                    slots[host]["/".join(path)] += len(text)
-        yield pd.DataFrame({"host": list(items), "items": [json.dumps(x) for x in items.values()], "slots": [json.dumps(x) for x in slots.values()]}, dtype=object)
+                add_slots(slots[host], page_slots(found))
+                count[host] += bool(found)
+        yield pd.DataFrame({"host": list(items), "items": [json.dumps(x) for x in items.values()],
+                            "slots": [json.dumps(x) for x in slots.values()], "pages": [count[x] for x in items]}, dtype=object)
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        items, slots = _joined(zip(rows["items"], rows["slots"], strict=True))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [expression(items)], "main_part": [main_part(slots)]}, dtype=object)
+        items, slots = None, {}
+        for mine, more in zip(rows["items"], rows["slots"], strict=True):
+            mine = json.loads(mine)
+            items = mine if items is None or items == mine else align(items, mine)
+            add_slots(slots, json.loads(more))
+        return pd.DataFrame([_host_row(rows["host"].iloc[0], items or [], slots, int(rows["pages"].sum()))], dtype=object)
 
     usable = pages.select(_host(), "html").where("host is not null and html is not null")
-    return usable.mapInPandas(own, "host string, items string, slots string").groupBy("host").applyInPandas(
-        join, "host string, wrapper string, main_part string")
+    return usable.mapInPandas(own, "host string, items string, slots string, pages long").groupBy("host").applyInPandas(
+        join, "host string, wrapper string, main_part string, template array<string>")
 
 
 def _host():
@@ -239,16 +272,31 @@ def _host():
     return F.when(found != "", found).alias("host")
 
 
-def page_text(page: str | None, part: str | None) -> str:
-    """The blocks of ``part``, or of the page's own main part if it lacks that one."""
+def page_text(page: str | None, part: str | None, template: Iterable[str] = ()) -> str:
+    """The blocks of ``part``, or of the page's own main part if it lacks that one.
+
+    Template text is left out, but a heading stays with the text it stands over:
+    many articles of a host may have a section of the same name.
+    """
     found = blocks(page or "")
+    fixed = {tuple(x.split("/")) if x else () for x in template}
     root = tuple(part.split("/")) if part else ()
     if not root or not any(path[: len(root)] == root for path, _ in found):
         slots: Counter = Counter()
         for path, text in found:
-            slots["/".join(path)] += len(text)
+            if path not in fixed:
+                slots["/".join(path)] += len(text)
         root = tuple(x for x in main_part(slots).split("/") if x)
-    return "\n\n".join(text for path, text in found if path[: len(root)] == root and _content(path))
+    kept: list[str] = []
+    below: tuple[str, ...] | None = None  # where the text after this block stands
+    for path, text in reversed([x for x in found if x[0][: len(root)] == root and _content(x[0])]):
+        heading = bool(path) and HEADING.match(path[-1]) is not None
+        if path not in fixed or (heading and below is not None and below[: len(path) - 1] == path[:-1]):
+            kept.append(text)
+            below = path
+        elif not heading:
+            below = None
+    return "\n\n".join(reversed(kept))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -258,14 +306,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     decoded and white space as single spaces. A null or empty page has an empty text;
     one without a host is judged by itself. Other columns are dropped.
     """
-    wrappers = written(infer_wrappers(pages).select(F.col("host").alias("known_host"), "main_part"), "wrappers")
+    wrappers = written(infer_wrappers(pages).select(F.col("host").alias("known_host"), "main_part", "template"), "wrappers")
 
     @F.pandas_udf("string")
-    def text(page: pd.Series, part: pd.Series) -> pd.Series:
-        return pd.Series([page_text(a, b) for a, b in zip(page, part, strict=True)], dtype=object)
+    def text(page: pd.Series, part: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([page_text(a, b, () if c is None else c) for a, b, c in zip(page, part, template, strict=True)], dtype=object)
 
     rows = pages.select("page_id", "url", "html", _host())
-    return rows.join(wrappers, F.col("host") == F.col("known_host"), "left").select("page_id", "url", text("html", "main_part").alias("text"))
+    return rows.join(wrappers, F.col("host") == F.col("known_host"), "left").select("page_id", "url", text("html", "main_part", "template").alias("text"))
 
 
 def extract_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,6 +65,16 @@ def test_page_texts(spark):
     assert extract_pages(table.limit(0)).count() == 0
 
 
+def texts_of(spark, pages):
+    table = spark.createDataFrame([(i, f"http://host.example/{i}", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in extract_pages(table).orderBy("page_id").collect()]
+
+
+def test_text_that_every_page_repeats_is_left_out(spark):
+    page = "<body><article><h1>Story {0}</h1><div class=x7><h3>Hello</h3><p>We moved house.</div><h2>Method</h2><p>Only {0} here.</article>"
+    assert texts_of(spark, [page.format(i) for i in range(5)]) == [f"Story {i}\n\nMethod\n\nOnly {i} here." for i in range(5)]
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
