@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -49,8 +50,6 @@ HEADING = re.compile(r"h[1-6]\b")
 #: A slot is template if this share of a host's pages has it, always with one text.
 #: Fewer pages than ``TEMPLATE_PAGES`` may be versions of one article.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 3
-#: A part of the page is its main text if it holds this share of what its parent holds.
-DOMINANT = 0.6
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -96,8 +95,7 @@ def is_other(element: str, inside_main: bool) -> bool:
     return tag in OTHER or (tag == "header" and not inside_main) or (tag not in MAIN | {"body", "html"} and not OTHER_NAMES.isdisjoint(names))
 
 
-def _content(path: tuple[str, ...]) -> bool:
-    main = False
+def _content(path: tuple[str, ...], main: bool = False) -> bool:
     for element in path:
         if is_other(element, main):
             return False
@@ -176,29 +174,19 @@ def expression(items: list) -> str:
 
 
 def main_part(slots: dict[str, int]) -> str:
-    """Path of the element that holds the main text, from the text of every slot."""
+    """Path of the smallest element that holds all main text, from the text of every slot.
+
+    Where articles or main elements are marked, it is the one with most text.
+    """
     content = {tuple(path.split("/")): n for path, n in slots.items() if _content(tuple(path.split("/")))}
     marked: Counter = Counter()
     for path, n in content.items():
         for depth, element in enumerate(path):
             if element.partition(".")[0] in MAIN:
                 marked[path[: depth + 1]] += n
-                if element.partition(".")[0] == "article":
-                    break
     if marked:
-        most = max(marked.values())
-        return "/".join(max((p for p in marked if marked[p] >= DOMINANT * most), key=lambda p: (len(p), marked[p], p)))
-    part: tuple[str, ...] = ()
-    while True:
-        inside: Counter = Counter()
-        for path, n in content.items():
-            if path[: len(part)] == part and len(path) > len(part) + 1:
-                inside[path[: len(part) + 1]] += n
-        whole = sum(n for path, n in content.items() if path[: len(part)] == part)
-        best = max(inside, key=lambda p: (inside[p], p), default=None)
-        if best is None or inside[best] < DOMINANT * whole:
-            return "/".join(part)
-        part = best
+        return "/".join(max(marked, key=lambda p: (marked[p], len(p), p)))
+    return "/".join(os.path.commonprefix([path[:-1] for path in content]))
 
 
 def page_slots(found: list[tuple[tuple[str, ...], str]]) -> dict[str, list]:
@@ -287,9 +275,10 @@ def page_text(page: str | None, part: str | None, template: Iterable[str] = ())
             if path not in fixed:
                 slots["/".join(path)] += len(text)
         root = tuple(x for x in main_part(slots).split("/") if x)
+    inside = bool(root) and root[-1].partition(".")[0] not in {"body", "html"}
     kept: list[str] = []
     below: tuple[str, ...] | None = None  # where the text after this block stands
-    for path, text in reversed([x for x in found if x[0][: len(root)] == root and _content(x[0])]):
+    for path, text in reversed([x for x in found if x[0][: len(root)] == root and _content(x[0][len(root) :], inside)]):
         heading = bool(path) and HEADING.match(path[-1]) is not None
         if path not in fixed or (heading and below is not None and below[: len(path) - 1] == path[:-1]):
             kept.append(text)

@@ -75,6 +75,12 @@ def test_text_that_every_page_repeats_is_left_out(spark):
     assert texts_of(spark, [page.format(i) for i in range(5)]) == [f"Story {i}\n\nMethod\n\nOnly {i} here." for i in range(5)]
 
 
+def test_title_and_lead_beside_the_body_are_kept(spark):
+    page = "<body><div class=menu>Home</div><div class=content><h1>Title {0}</h1><p class=lead>Lead {0}</p><div class=body><p>Long text number {0}, " + "and on " * 30
+    texts = texts_of(spark, [page.format(i) for i in range(4)])
+    assert [t.split("\n\n")[:2] for t in texts] == [[f"Title {i}", f"Lead {i}"] for i in range(4)] and all("Long text" in t and "Home" not in t for t in texts)
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
