@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
@@ -38,13 +39,15 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 #: Opening one of these ends an open paragraph or an open element of its own kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MAIN = frozenset({"article", "main"})
-#: Elements, and words in an element's class, id or role, that are not main text.
+#: Elements that are not main text, and words in an element's class, id or role that suggest so.
 OTHER = frozenset("nav footer aside form button select menu dialog head".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer"
     " masthead cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login share sharing social related"
     " recommended comment comments reply replies disqus discussion respond widget pagination pager complementary contentinfo search".split()
 )
+COMMENTS = frozenset("comment comments reply replies disqus".split())
+CONTROLS = frozenset("form button select menu".split())
 TEXT = "#"
 HEADING = re.compile(r"h[1-6]\b")
 #: A slot is template if this share of a host's pages has it, always with one text.
@@ -52,26 +55,45 @@ HEADING = re.compile(r"h[1-6]\b")
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 3
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Each block of text with its elements, outermost first.
+class Block(NamedTuple):
+    """A block of text and its elements, outermost first.
 
     An element is its tag, and its class, id and role names after dots.
+    ``opened`` numbers the elements in page order; ``linked`` is the share of the
+    text that is links.
     """
+
+    path: tuple[str, ...]
+    text: str
+    opened: tuple[int, ...]
+    linked: float
+
+
+def blocks(page: str) -> list[Block]:
+    """The blocks of text of a page, in order."""
     path: list[str] = []
-    found: list[tuple[tuple[str, ...], str]] = []
+    opened: list[int] = []
+    found: list[Block] = []
     held: list[str] = []
+    links: list[str] = []
+    count, link = 0, None  # link: how many elements are around the open link
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(held)).split()):
-            found.append((tuple(path), text))
+            found.append(Block(tuple(path), text, tuple(opened), sum(map(len, links)) / sum(map(len, held))))
         held.clear()
+        links.clear()
 
     for token in TOKEN.finditer(page):
         closing, tag = token[2], (token[3] or "").lower()
         if not tag:
             if token[0][0] != "<" or token[0] == "<":
                 held.append(token[0])
+                if link is not None:
+                    links.append(token[0])
         elif tag in INLINE:
+            if tag == "a":
+                link = None if closing else len(path)
             if tag == "br":
                 held.append(" ")
         else:
@@ -80,29 +102,64 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             if closing:
                 if tag in tags:
                     del path[len(tags) - 1 - tags[::-1].index(tag) :]
+                    del opened[len(path) :]
+                    if link is not None and link > len(path):
+                        link = None
                 continue
             if tags and (tags[-1] == "p" or tags[-1] in CLOSES.get(tag, ())):
                 path.pop()
+                opened.pop()
+                if link is not None and link > len(path):
+                    link = None
             if tag not in VOID:
                 names = {w for m in NAMES.finditer(token[4]) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
                 path.append(".".join([tag, *sorted(names)]))
+                opened.append(count)
+                count += 1
     end_block()
     return found
 
 
-def is_other(element: str, inside_main: bool) -> bool:
+def _named(element: str, words: frozenset[str]) -> bool:
     tag, *names = element.split(".")
-    return tag in OTHER or (tag == "header" and not inside_main) or (tag not in MAIN | {"body", "html"} and not OTHER_NAMES.isdisjoint(names))
+    return tag not in MAIN | {"body", "html"} and not words.isdisjoint(names)
 
 
-def _content(path: tuple[str, ...], main: bool = False) -> bool:
+def _content(path: tuple[str, ...], main: bool = False, by_name: bool = True) -> bool:
+    """Whether no element is of a kind, or outside the main text has a name, that holds other text."""
     for element in path:
-        if is_other(element, main):
+        tag = element.partition(".")[0]
+        if tag in OTHER or (not main and (tag == "header" or (by_name and _named(element, OTHER_NAMES)))):
             return False
-        main = main or element.partition(".")[0] in MAIN
+        main = main or tag in MAIN
     return True
 
 
+def surplus_elements(found: list[Block], fixed: set[tuple[str, ...]]) -> set[int]:
+    """Numbers of the elements whose name suggests, and whose content shows, other text.
+
+    A name alone proves nothing: a paper has a discussion. At least half of the
+    content must be links, controls or template, or it must be a list of comments.
+    """
+    whole, other = Counter(), Counter()
+    alike: dict[tuple[str, ...], set[int]] = {}
+    surplus = set()
+    for path, text, opened, linked in found:
+        tags = [x.partition(".")[0] for x in path]
+        share = 1.0 if path in fixed or not CONTROLS.isdisjoint(tags) else linked
+        for depth, (element, number) in enumerate(zip(path, opened, strict=True)):
+            if _named(element, OTHER_NAMES):
+                whole[number] += len(text)
+                other[number] += share * len(text)
+                if _named(element, COMMENTS):
+                    alike.setdefault(path[: depth + 1], set()).add(number)
+                    if tags[depth] == "li" or any(tags[k] in {"li", "article"} or _named(path[k], COMMENTS) for k in range(depth + 1, len(path))):
+                        surplus.add(number)
+    return surplus.union(*(x for x in alike.values() if len(x) > 1), (x for x in whole if 2 * other[x] >= whole[x]))
+
+
+
+
 # A wrapper is a list of items [how often, element, items inside]; how often is
 # "" (once), "?" (optional), "+" (repeated) or "*" (both).
 
@@ -141,11 +198,11 @@ def fold(items: list) -> list:
     return out
 
 
-def page_items(found: list[tuple[tuple[str, ...], str]]) -> list:
+def page_items(found: list[Block]) -> list:
     """A single page's expression, from its blocks."""
     root: list = []
     spine: list[tuple[str, list]] = []
-    for path, _ in found:
+    for path, *_ in found:
         shared = 0
         while shared < min(len(spine), len(path)) and spine[shared][0] == path[shared]:
             shared += 1
@@ -189,10 +246,10 @@ def main_part(slots: dict[str, int]) -> str:
     return "/".join(os.path.commonprefix([path[:-1] for path in content]))
 
 
-def page_slots(found: list[tuple[tuple[str, ...], str]]) -> dict[str, list]:
+def page_slots(found: list[Block]) -> dict[str, list]:
     """For each element path of a page: characters, pages (1), and a mark of its texts."""
     texts: dict[str, list[str]] = {}
-    for path, text in found:
+    for path, text, *_ in found:
         texts.setdefault("/".join(path), []).append(text)
     return {path: [sum(map(len, own)), 1, crc32("\n".join(own).encode("utf-8", "replace"))] for path, own in texts.items()}
 
@@ -269,16 +326,20 @@ def page_text(page: str | None, part: str | None, template: Iterable[str] = ())
     found = blocks(page or "")
     fixed = {tuple(x.split("/")) if x else () for x in template}
     root = tuple(part.split("/")) if part else ()
-    if not root or not any(path[: len(root)] == root for path, _ in found):
+    if not root or not any(x.path[: len(root)] == root for x in found):
         slots: Counter = Counter()
-        for path, text in found:
+        for path, text, *_ in found:
             if path not in fixed:
                 slots["/".join(path)] += len(text)
         root = tuple(x for x in main_part(slots).split("/") if x)
     inside = bool(root) and root[-1].partition(".")[0] not in {"body", "html"}
+    part_blocks = [x for x in found if x.path[: len(root)] == root]
+    surplus = surplus_elements(part_blocks, fixed)
     kept: list[str] = []
     below: tuple[str, ...] | None = None  # where the text after this block stands
-    for path, text in reversed([x for x in found if x[0][: len(root)] == root and _content(x[0][len(root) :], inside)]):
+    for path, text, opened, _ in reversed(part_blocks):
+        if not surplus.isdisjoint(opened[len(root) :]) or not _content(path[len(root) :], inside, by_name=False):
+            continue
         heading = bool(path) and HEADING.match(path[-1]) is not None
         if path not in fixed or (heading and below is not None and below[: len(path) - 1] == path[:-1]):
             kept.append(text)

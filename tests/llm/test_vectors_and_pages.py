@@ -81,6 +81,15 @@ def test_title_and_lead_beside_the_body_are_kept(spark):
     assert [t.split("\n\n")[:2] for t in texts] == [[f"Title {i}", f"Lead {i}"] for i in range(4)] and all("Long text" in t and "Home" not in t for t in texts)
 
 
+def test_a_name_alone_removes_nothing_from_the_main_part(spark):
+    page = ("<article><p>Start {0}<section id=discussion><p>We discuss {0}.</section><div class='social-policy'>Policy {0}</div><div class=related>See <a href=x>another story {0}</a></div>"
+            "<div class=comments><div class=comment>Made-up remark {0}</div></div></article>")
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Start {i}\n\nWe discuss {i}.\n\nPolicy {i}" for i in range(4)]
+    assert texts_of(spark, [page.replace("article", "div").format(7)]) == ["Start 7\n\nWe discuss 7.\n\nPolicy 7"]
+    paper = "<body><section id=aims><p>Aims {0}</section><section id=methods><p>Methods {0}</section><section id=discussion><p>Findings {0}"
+    assert texts_of(spark, [paper.format(i) for i in range(3)]) == [f"Aims {i}\n\nMethods {i}\n\nFindings {i}" for i in range(3)]
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
