@@ -52,6 +52,21 @@ def _joined(parts: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes, np.array(owners)
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Each byte with the ``ORDER`` bytes before it, as a number."""
+    wide = data.astype(np.uint32)
+    gram = wide[ORDER:].copy()
+    for back in range(1, ORDER + 1):
+        gram |= wide[ORDER - back : len(wide) - back] << np.uint32(8 * back)
+    return gram
+
+
+def gram_windows(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Grams of whole texts in windows; each segment's start, stop and text."""
+    for data, starts, owners in _segments(texts):
+        yield _grams(data), starts, np.r_[starts[1:], len(data)] - ORDER, owners
+
+
 def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     all_codes, all_counts = np.concatenate(codes), np.concatenate(counts)
     found, where = np.unique(all_codes, return_inverse=True)
@@ -71,10 +86,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
             for label, own in batch.groupby("label"):
                 codes, counts = ([x] for x in seen.get(label, (np.empty(0, np.uint32), np.empty(0, np.int64))))
                 for data, starts, _ in _segments(own["text"]):
-                    wide = data.astype(np.uint32)
-                    gram = wide[ORDER:].copy()
-                    for back in range(1, ORDER + 1):
-                        gram |= wide[ORDER - back : len(wide) - back] << np.uint32(8 * back)
+                    gram = _grams(data)
                     real = np.ones(len(gram), bool)
                     for j in range(1, ORDER + 1):  # the bytes that only lead in to the next segment
                         real[starts[1:] - j] = False

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import os
 import random
 import zlib
@@ -10,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from campaign_lens.llm import domain_scores
 from campaign_lens.llm.domain_scores import score_documents
 from campaign_lens.llm.language import identify_languages, identify_languages_job, keep_known_languages
 from campaign_lens.llm.mixing import mix_sources, repeat_by_mix, target_words
@@ -197,6 +200,40 @@ def test_documents_like_the_target_score_lower(spark, docs):
     assert score_documents(docs, docs.limit(0)).where("score is null").count() == docs.count()
 
 
+def brute_losses(texts, learned):
+    """Bits per byte of each text under a model of all n-grams in ``learned``, one byte at a time."""
+    follow = {}
+    for text in learned:
+        data = b"\0\0\0" + text.encode()
+        for i in range(3, len(data)):
+            for k in range(4):
+                after = follow.setdefault(data[i - k : i], {})
+                after[data[i]] = after.get(data[i], 0) + 1
+
+    @functools.cache
+    def chances(context):
+        shorter = chances(context[1:]) if context else [1 / 256] * 256
+        if not (after := follow.get(context)):
+            return shorter
+        total, escape = sum(after.values()), len(after) / (sum(after.values()) + len(after))
+        left = sum(p for b, p in enumerate(shorter) if b not in after)
+        return [after[b] / total * (1 - escape) if b in after else escape * p / left for b, p in enumerate(shorter)]
+
+    padded = [b"\0\0\0" + t.encode() for t in texts]
+    return [-sum(math.log2(chances(d[i - 3 : i])[d[i]]) for i in range(3, len(d))) / (len(d) - 3) for d in padded]
+
+
+@pytest.mark.parametrize("broadcast", [1 << 21, 100, 0])
+def test_scores_use_every_ngram(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(domain_scores, "BROADCAST_GRAMS", broadcast)
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefghij é", k=400)) for _ in range(60)]
+    table = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"] or 0: (r["target_loss"], r["corpus_loss"]) for r in score_documents(table, table.where("doc_id < 4")).collect()}
+    want = zip(brute_losses(texts, texts[1:4]), brute_losses(texts, texts), strict=True)
+    assert [got[i] for i in range(60)] == [pytest.approx(x, rel=1e-5) for x in want]
+
+
 @pytest.mark.parametrize("operator", [
     shard_documents, identify_languages, keep_known_languages, link_documents, keep_one_of_each, mix_sources, repeat_by_mix, pack_lengths,
 ])
