@@ -89,6 +89,11 @@ def identify_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows in which no language can be recognised."""
+    """``docs`` without the rows in which no language can be recognised.
+
+    Where no labelled row teaches a language, every text with a letter stays.
+    """
     models = learn_languages(docs.where(~held_out("doc_id", 4, 2)))
+    if models is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(docs.sparkSession, F.col("text"), models)["lang"] != UNKNOWN)

@@ -74,6 +74,11 @@ def test_languages_of_held_out_texts(spark, small_dir, docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 4
 
 
+def test_texts_stay_where_no_language_is_labelled(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert keep_known_languages(unlabelled).count() == docs.count() - 4
+
+
 def test_toxicity_of_held_out_texts(spark, data_root, docs, labels):
     base = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(os.path.join(base, "labels.parquet")).select("doc_id", "toxic")
