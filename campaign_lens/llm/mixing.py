@@ -16,9 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_lens.llm.tables import written
 from campaign_lens.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -79,10 +80,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     sources are one source. Repeated rows are documents of their own. Choices
     depend on ids and sizes alone, so reruns agree on any cluster.
     """
+    return _mixed(docs, F.monotonically_increasing_id(), weights).drop("row")
+
+
+def _mixed(docs: DataFrame, row: Column, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """What ``mix_sources`` returns, and ``row``, the number that tells rows apart."""
     spark = docs.sparkSession
     sized = checkpointed(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    ).withColumn("row", F.monotonically_increasing_id()))
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), row.alias("row")
+    ))
     sources = {r["source"]: (r["size"], r["n"]) for r in sized.groupBy("source").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()}
     targets = target_words({s: size for s, (size, _) in sources.items()}, weights)
@@ -112,7 +118,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     return (
         planned.join(extra.select("row", F.col("chance").cast("int").alias("extra")), "row", "left")
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("row", "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
@@ -123,13 +129,12 @@ def mix_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeat_by_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with every document as often as the mix takes it.
-
-    Rows that share a ``doc_id`` are taken equally often.
-    """
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
+    """``docs`` with every row as often as the mix takes it, also where rows share a ``doc_id``."""
+    # Written once, so that the numbers stay with their rows.
+    numbered = written(docs.withColumn("mixed_row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = _mixed(numbered, F.col("mixed_row")).where("copies > 0").select(F.col("row").alias("taken_row"), F.col("copies").alias("mixed_copies"))
     return (
-        docs.join(copies.where("mixed_copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+        numbered.join(copies, F.col("mixed_row") == F.col("taken_row"))
         .withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[numbered[c] for c in docs.columns])
     )

@@ -169,6 +169,13 @@ def test_mix_meets_its_targets(spark, docs):
     assert repeat_by_mix(docs).columns == docs.columns
 
 
+def test_rows_that_share_an_id_are_mixed_one_by_one(spark):
+    table = spark.createDataFrame([(None, prose(i, 20), "abc"[i % 3]) for i in range(300)], "doc_id long, text string, source string")
+    wanted = {r["source"]: r["target"] for r in mix_sources(table).select("source", "target").distinct().collect()}
+    taken = {r["source"]: 21 * r["count"] for r in repeat_by_mix(table).groupBy("source").count().collect()}
+    assert all(abs(taken[s] - n) <= 21 for s, n in wanted.items())
+
+
 def test_packed_pieces_are_the_documents(spark, docs):
     from tokenizers import Tokenizer
 
