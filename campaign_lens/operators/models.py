@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from campaign_lens.operators.audience import snapshot_rows
 from campaign_lens.operators.keys import decode_int_dates
 from campaign_lens.operators.ordering import totals_before
 from campaign_lens.operators.sizing import broadcast_if_small
-from campaign_lens.session import checkpointed
+from campaign_lens.session import checkpointed, new_run_dir
 
 CATEGORICAL = ["gst_canal", "concept", "sub_concept", "segment"]
 NUMERIC = ["preapproved_f", "prior_contacts_log", "prior_open_rate"]
@@ -39,7 +39,19 @@ def _pipeline(categorical, numeric, label: str, seed: int) -> Pipeline:
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
 
-def _score(model, df: DataFrame) -> DataFrame:
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The fitted pipeline, its regression saved and read back.
+
+    A freshly fitted regression carries its training summary, and with it the
+    session, to the executors; not every session can be sent there.
+    """
+    model = pipeline.fit(train)
+    path = new_run_dir(train.sparkSession, "regression")
+    model.stages[-1].save(path)
+    return PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(path)])
+
+
+def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumn("score", vector_to_array("probability")[1].cast("double"))
 
 
@@ -89,7 +101,7 @@ def response_propensity(merged: DataFrame, campaigns: DataFrame, members: DataFr
     feats = checkpointed(feats)
     train = feats.where(F.col("start_date") < F.lit(cutoff))
     test = feats.where(F.col("start_date") >= F.lit(cutoff))
-    model = _pipeline(CATEGORICAL, NUMERIC, "label", seed).fit(train)
+    model = _fit(_pipeline(CATEGORICAL, NUMERIC, "label", seed), train)
     return _score(model, test).select("gst_cmp_id", "member_id", "gst_canal", "score")
 
 
@@ -130,5 +142,5 @@ def placement_propensity(merged: DataFrame, placements: DataFrame, campaigns: Da
         F.log1p(F.coalesce("n", F.lit(0))).alias("prior_contacts_log"),
         F.coalesce(F.try_divide(F.col("o").cast("double"), F.col("n").cast("double")), F.lit(0.0)).alias("prior_open_rate"),
     )
-    model = _pipeline(["segment"], NUMERIC, "label", seed).fit(train)
+    model = _fit(_pipeline(["segment"], NUMERIC, "label", seed), train)
     return _score(model, audience).select("member_id", "segment", "preapproved", "score")

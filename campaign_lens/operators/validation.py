@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,34 @@ def register_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Non
 
 def _count_query(spark: SparkSession, sql: str, period) -> DataFrame:
     body = sql.strip().rstrip(";")
-    # Writing every column as text makes each returned row fully evaluated, so a
-    # rule whose rows cannot be produced (a bad cast, say) is an error, not a count.
-    wrapped = f"SELECT count(h) AS n FROM (SELECT CAST(struct(*) AS STRING) AS h FROM (\n{body}\n) AS rule_rows) AS hashed"
+    # Measuring every row's text makes Spark compute all its columns, so a rule whose
+    # rows cannot be produced (a division by zero, say) is an error, not a count.
+    wrapped = f"SELECT count_if(length(h) > 0) AS n FROM (SELECT CAST(struct(*) AS STRING) AS h FROM (\n{body}\n) AS rule_rows) AS hashed"
     args = {"period": period} if ":period" in body else None
     return spark.sql(wrapped, args=args) if args else spark.sql(wrapped)
 
 
+def _is_query_fault(exc: PySparkException | Py4JJavaError) -> bool:
+    """Whether the query or its data caused the error.
+
+    Spark then names a condition, or a function that the query calls has thrown. A
+    lost executor or a full disk shows neither and is no rule's fault.
+    """
+    if isinstance(exc, PySparkException):
+        return bool(exc.getCondition())
+    cause = exc.java_exception
+    while cause is not None:
+        if cause.getClass().getSimpleName() == "InvocationTargetException":
+            return True
+        try:
+            if cause.getCondition():
+                return True
+        except Py4JError:  # not one of Spark's own errors
+            pass
+        cause = cause.getCause()
+    return False
+
+
 def _run_all(spark: SparkSession, jobs: list[tuple[int, DataFrame]]) -> dict[int, int]:
     """Counts of all prepared rules in one job; on failure, one job per rule."""
     if not jobs:
@@ -47,15 +69,13 @@ def _run_all(spark: SparkSession, jobs: list[tuple[int, DataFrame]]) -> dict[int
         union = part if union is None else union.unionByName(part)
     try:
         return {r["i"]: r["n"] for r in union.collect()}
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):
         out = {}
         for i, q in jobs:
             try:
                 out[i] = q.first()["n"]
-            except PySparkException as exc:
-                # A condition names what is wrong with the query or its data; a
-                # lost executor or a full disk has none and is no rule's fault.
-                if not exc.getCondition():
+            except (PySparkException, Py4JJavaError) as exc:
+                if not _is_query_fault(exc):
                     raise
                 out[i] = None
         return out

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,7 @@ def typed_scan(
         files = spark.read.option("mergeSchema", "true").options(**(options or {}))
         try:
             stored = files.parquet(path).schema
-        except PySparkException as exc:
+        except (PySparkException, Py4JJavaError) as exc:
             if "CANNOT_MERGE" in str(exc):
                 raise SchemaMismatch(f"{contract.name} at {path}: files differ in their column types") from exc
             raise

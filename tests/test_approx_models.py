@@ -11,6 +11,8 @@ from campaign_lens.operators import approx as X
 from campaign_lens.operators import engagement as E
 from campaign_lens.operators import models as M
 from campaign_lens.operators import placements as P
+from campaign_lens.plans import engagement as jobs
+from campaign_lens.plans.storage import ingest_raw_tables_job
 
 
 def test_distinct_estimate_within_five_percent(spark, small_dir):
@@ -65,3 +67,9 @@ def test_response_propensity_auc_and_determinism(spark, data_root):
     assert a.join(b.withColumnRenamed("score", "s2"), ["gst_cmp_id", "member_id", "gst_canal"]).where(
         F.abs(F.col("score") - F.col("s2")) > 1e-12).count() == 0
     assert a.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_models_score_after_an_ingest_in_the_same_session(spark, small_dir, tmp_dir):
+    ingest_raw_tables_job(spark, small_dir, tmp_dir)
+    for job in (jobs.response_propensity_job, jobs.placement_propensity_job):
+        assert job(spark, small_dir).where("score BETWEEN 0 AND 1").count() > 0

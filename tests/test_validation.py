@@ -32,6 +32,23 @@ def test_rule_statuses(spark):
         ["R1: sin id", "R4: rota", "R5: tabla", "R6: comando", "R7: falla al correr", ": sin codigo"])
 
 
+def test_rules_that_fail_on_stored_rows(spark, tmp_dir):
+    """Each broken rule is an error of its own; the rules beside it still report."""
+    spark.createDataFrame([(1, 0, "x"), (2, 1, "{bad")], "id int, a int, s string").write.parquet(f"{tmp_dir}/t")
+    # Rules made up for the test: each reads the table, and all but two fail while running.
+    queries = {
+        "division": "SELECT 1 / a FROM t", "raised": "SELECT raise_error('stop') FROM t", "index": "SELECT array(1, 2)[a + 5] FROM t",
+        "date": "SELECT to_date(s, 'yyyy-MM-dd') FROM t", "subquery": "SELECT (SELECT id FROM t) FROM t",
+        "json": "SELECT from_json(s, 'a int', map('mode', 'FAILFAST')) FROM t",
+        "reflect": "SELECT reflect('java.lang.Integer', 'parseInt', s) FROM t",
+        "fail": "SELECT NULL FROM t", "pass": "SELECT * FROM t WHERE id > 5",
+    }
+    rules = spark.createDataFrame([(k, k, q) for k, q in queries.items()], RULES)
+    res = {r["Codigo"]: (r["status"], r["n_violations"]) for r in
+           V.run_validations(spark, rules, {"t": spark.read.parquet(f"{tmp_dir}/t")}, 202406).collect()}
+    assert res == {k: ("error", None) for k in queries} | {"fail": ("fail", 2), "pass": ("pass", 0)}
+
+
 def test_history_counts_runs(spark):
     errors = spark.createDataFrame([
         (202406, dt.datetime(2024, 7, 1, 6), "A: x"), (202406, dt.datetime(2024, 7, 15, 6), "A: x"),
