@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 BLOCK_QUERIES = 4096
 
 
-def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", keep: tuple[str, ...] = ()) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of rows that have both.
 
     Vectors that are null or empty or hold a null, NaN or infinite component are
-    left out; other columns are dropped.
+    left out; other columns than those to ``keep`` are dropped.
     """
-    rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), *keep)
     broken = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~broken)
 
