@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from campaign_lens.llm.context_models import ContextModels, count_grams, fit_models
 
 UNKNOWN = "und"
+#: A text of at least so many bytes is in no learned language if none gives it a
+#: shorter code than the plain bytes have.
+JUDGED_BYTES, PLAIN_BITS = 256, 8
+
+
+def sampled(id_col: str, wanted: int, count: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``count``, by a hash of its id."""
+    places = 1 << 62
+    return F.xxhash64(id_col).bitwiseAND(places - 1) < min(wanted, count) * places // count
 
 
 def learn_languages(labelled: DataFrame, sample_per_language: int = 2000) -> ContextModels | None:
@@ -31,8 +40,7 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = 2000) -> Con
         return None
     chosen = F.lit(False)
     for label, n in counts.items():
-        share = int(min(1.0, sample_per_language / n) * 1_000_000)
-        chosen = chosen | ((F.col("label") == label) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share))
+        chosen = chosen | ((F.col("label") == label) & sampled("doc_id", sample_per_language, n))
     return fit_models(count_grams(usable.where(chosen)))
 
 
@@ -89,11 +97,16 @@ def identify_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows in which no language can be recognised.
+    """``docs`` without the rows that are in no known language.
 
-    Where no labelled row teaches a language, every text with a letter stays.
+    Those are texts without a letter, and long ones that no learned language
+    describes in fewer bits than their plain bytes take: noise, encoded data, or
+    languages without labelled rows. Where no labelled row teaches a language,
+    every text with a letter stays.
     """
     models = learn_languages(docs.where(~held_out("doc_id", 4, 2)))
     if models is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(docs.sparkSession, F.col("text"), models)["lang"] != UNKNOWN)
+    found = language_of(docs.sparkSession, F.col("text"), models)
+    noise = (F.octet_length("text") >= JUDGED_BYTES) & (F.coalesce(found["bits_per_byte"], F.lit(0.0)) >= PLAIN_BITS)
+    return docs.where((found["lang"] != UNKNOWN) & ~noise)

@@ -135,7 +135,8 @@ def _first_look(docs: DataFrame) -> DataFrame:
             for own in hasher.sets(x.as_py() for x in batch["text"]):
                 sizes.append(len(own))
                 ids.append(int(np.add.reduce(_mix(own + np.uint64(len(own))), dtype=np.uint64).view(np.int64)))
-                low.append(own[: len(own) - _least(len(own)) + max(1, int(EXTRA * len(own)))].view(np.int64))
+                # A copy, as a slice would keep the whole set in memory.
+                low.append(own[: len(own) - _least(len(own)) + max(1, int(EXTRA * len(own)))].view(np.int64).copy())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], *(pa.array(x, pa.int64()) for x in (sizes, ids)), pa.array(low, pa.list_(pa.int64()))],
                 ["doc_id", "text_key", "n", "set_id", "low"],

@@ -9,12 +9,14 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from campaign_lens.llm import domain_scores
 from campaign_lens.llm.domain_scores import score_documents
-from campaign_lens.llm.language import identify_languages, identify_languages_job, keep_known_languages
+from campaign_lens.llm.context_models import count_grams, fit_models
+from campaign_lens.llm.language import identify_languages, identify_languages_job, keep_known_languages, sampled
 from campaign_lens.llm.mixing import mix_sources, repeat_by_mix, target_words
 from campaign_lens.llm.packing import best_fit, pack_documents, pack_lengths, tokenize_pieces
 from campaign_lens.llm.sharding import shard_documents
@@ -74,6 +76,54 @@ def test_languages_of_held_out_texts(spark, small_dir, docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 4
 
 
+def test_noise_is_in_no_language(spark, small_dir):
+    """Made-up random letters go; labelled texts, however short or full of numbers, stay."""
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    rng = random.Random(2)
+    noise = spark.createDataFrame([(10_000 + i, "".join(chr(rng.randrange(0x3400, 0x9000)) for _ in range(400)), None, None, 400) for i in range(5)], docs.schema)
+    kept = keep_known_languages(docs.union(noise))
+    assert kept.where("doc_id >= 10000").count() == 0
+    assert docs.where("lang is not null and text rlike '\\\\p{L}'").join(kept, "doc_id", "left_anti").count() == 0
+
+
+def test_a_sample_of_a_huge_language_is_not_empty(spark):
+    assert 0 < spark.range(3_000_000).where(sampled("id", 100_000, 10_000_000_000)).count() < 100
+
+
+def byte_by_byte(counts: dict, text: bytes) -> float:
+    """Code length of ``text``, each byte by the contexts before it, from the shortest to the longest."""
+    bits = 0.0
+    for i in range(3, len(text)):
+        chances = [1 / 256] * 256
+        for order in range(4):
+            seen = counts.get(text[i - order : i])
+            if not seen:
+                break
+            total, rest = sum(seen.values()), sum(c for b, c in enumerate(chances) if b not in seen)
+            escape = len(seen) / (total + len(seen)) if rest else 0
+            chances = [seen[b] / total * (1 - escape) if b in seen else escape * c / rest for b, c in enumerate(chances)]
+        bits -= math.log2(chances[text[i]])
+    return bits
+
+
+def test_code_lengths_equal_a_byte_at_a_time_version(spark):
+    texts = {"en": ["the river and the stone", "then there", "the thin tin"], "es": ["el río y la piedra", "entonces"]}
+    models = fit_models(count_grams(spark.createDataFrame([(k, t) for k, own in texts.items() for t in own], "label string, text string")))
+    asked = ["the stone", "la río", "zz top", ""]
+    bits, size = models.bits(pd.Series(asked))
+    for k, label in enumerate(models.labels):
+        counts = {}
+        for text in texts[label]:
+            data = b"\0" * 3 + text.encode()
+            for i in range(3, len(data)):
+                for order in range(4):
+                    seen = counts.setdefault(data[i - order : i], {})
+                    seen[data[i]] = seen.get(data[i], 0) + 1
+        want = [byte_by_byte(counts, b"\0" * 3 + t.encode()) for t in asked]
+        np.testing.assert_allclose(bits[:, k], want, rtol=1e-4, atol=1e-4)
+    assert size.tolist() == [len(t.encode()) for t in asked]
+
+
 def test_texts_stay_where_no_language_is_labelled(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert keep_known_languages(unlabelled).count() == docs.count() - 4
