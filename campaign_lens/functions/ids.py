@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Accepted normalized spelling: 1 to 9 body digits, optionally '-' and a digit or K.
 ID_PATTERN = r"^([0-9]{1,9})(-([0-9K]))?\z"
 
+# An id written without a hyphen, its last character read as the check digit.
+APPENDED_PATTERN = r"^([0-9]{1,9})[0-9K]\z"
+
 # The check digit is this text at position (weighted digit sum mod 11).
 CHECK_DIGITS = "0K987654321"
 
@@ -48,6 +51,16 @@ def given_check_digit(c: Column | str) -> Column:
     return F.when(digit != "", digit)
 
 
+def appended_digit_parts(c: Column | str) -> tuple[Column, Column]:
+    """Body and last character of an id text without a hyphen, read as body and check digit.
+
+    Both are null for any other text. The digit is not verified here.
+    """
+    text = clean_id_text(c)
+    body = F.regexp_extract(text, APPENDED_PATTERN, 1)
+    return F.when(body != "", body.cast("bigint")), F.when(body != "", F.right(text, F.lit(1)))
+
+
 def padded_body_id(c: Column | str) -> Column:
     """Body of a fixed-width id column (e.g. ``'5001617        '``) as ``bigint``.
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lens.functions.dates import decode_yyyymmdd, invalid_int_date, period_of
-from campaign_lens.functions.ids import check_digit, given_check_digit, member_id_of, padded_body_id
+from campaign_lens.functions.ids import APPENDED_PATTERN, appended_digit_parts, check_digit, clean_id_text, given_check_digit, member_id_of, padded_body_id
 from campaign_lens.functions.text import key_text, norm_email
 from campaign_lens.session import checkpointed
 
@@ -22,9 +23,57 @@ TEXT_ID_COLUMNS = (
 )
 
 
-def normalize_ids(df: DataFrame, id_col: str, out: str = "member_id") -> DataFrame:
-    """Add the ``bigint`` join key ``out`` and the given ``check_digit`` of a text id column."""
-    return df.withColumn(out, member_id_of(id_col)).withColumn("check_digit", given_check_digit(id_col))
+def normalize_ids(df: DataFrame, id_col: str, out: str = "member_id", dv_appended: bool = False) -> DataFrame:
+    """Add the ``bigint`` join key ``out`` and the given ``check_digit`` of a text id column.
+
+    With ``dv_appended``, a text without a hyphen ends in its check digit;
+    otherwise all of it is the body. ``resolve_appended_digits`` tells for each
+    text which of the two a member confirms.
+    """
+    body, digit = member_id_of(id_col), given_check_digit(id_col)
+    if dv_appended:
+        own_body, own_digit = appended_digit_parts(id_col)
+        hyphen = F.contains(F.col(id_col), F.lit("-"))
+        body, digit = F.when(hyphen, body).otherwise(own_body), F.when(hyphen, digit).otherwise(own_digit)
+    return df.withColumn(out, body).withColumn("check_digit", digit)
+
+
+def resolve_appended_digits(tables: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
+    """Whether ids without a hyphen end in a check digit, decided by which reading is a member.
+
+    One row per table and distinct ``id_text`` (trimmed, upper-cased, without
+    dots). ``bare`` reads all of it as the body; ``appended`` splits off the last
+    character, and counts only if that is the body's check digit. The resolution
+    names the only reading that is a member in any period, else ``ambiguous``
+    (both are) or ``unknown``. Texts are counted first, so a hot id is one row in
+    the joins, whose other side has each member once.
+    """
+    parts = [tables[table].select(F.lit(table).alias("table_name"), clean_id_text(col).alias("id_text"))
+             for table, col in TEXT_ID_COLUMNS if table in tables]
+    texts = reduce(DataFrame.unionByName, parts).where(F.col("id_text").rlike(APPENDED_PATTERN)).groupBy("table_name", "id_text").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    body, digit = appended_digit_parts("id_text")
+    read = texts.withColumn("bare", member_id_of("id_text")).withColumn("appended", F.when(digit == check_digit(body), body))
+    known = members.select(F.col("Afiliado_Rut").cast("bigint").alias("id")).where("id IS NOT NULL").distinct()
+    for reading in ("bare", "appended"):
+        found = known.select(F.col("id").alias(reading), F.lit(True).alias(f"{reading}_known"))
+        read = read.join(found, reading, "left")
+    bare, appended = F.col("bare_known").isNotNull(), F.col("appended_known").isNotNull()
+    resolution = F.when(bare & appended, "ambiguous").when(bare, "bare").when(appended, "appended").otherwise("unknown")
+    member = F.when(bare & ~appended, F.col("bare")).when(appended & ~bare, F.col("appended"))
+    return read.select("table_name", "id_text", resolution.alias("resolution"), member.alias("member_id"), F.col("n_rows").cast("bigint"))
+
+
+def with_resolved_ids(df: DataFrame, table: str, id_col: str, resolved: DataFrame) -> DataFrame:
+    """``df`` with the ``member_id`` that ``resolve_appended_digits`` found for its ids.
+
+    Only texts read with an appended digit change anything, so few rows of
+    ``resolved`` are joined; all other ids keep their usual reading.
+    """
+    changed = resolved.where((F.col("table_name") == table) & (F.col("resolution") == "appended")).select(
+        F.col("id_text").alias("_text"), F.col("member_id").alias("_found"))
+    joined = df.withColumn("_text", clean_id_text(id_col)).join(changed, "_text", "left")
+    return joined.select(*[c for c in df.columns if c != "member_id"], F.coalesce("_found", member_id_of(id_col)).alias("member_id"))
 
 
 def id_spellings(df: DataFrame, id_col: str) -> DataFrame:

@@ -6,13 +6,16 @@ denominator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from campaign_lens.functions.dates import period_of
-from campaign_lens.functions.ids import member_id_of
+from campaign_lens.functions.dates import month_index, period_of, period_of_month_index
+from campaign_lens.functions.ids import given_check_digit, member_id_of
 from campaign_lens.functions.text import key_text
+from campaign_lens.session import checkpointed
 
 LOAN_KEY = ["eco_cmp_id", "eco_nom_rut", "eco_canal"]
 MONEY = "decimal(25,2)"
@@ -186,3 +189,91 @@ def office_monthly_placements(placements: DataFrame) -> DataFrame:
         F.coalesce(F.sum("eco_monto_credito_neto"), F.lit(0)).cast(MONEY).alias("net_total"))
     w = Window.partitionBy("office", F.floor(F.col("month") / 100)).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return g.withColumn("ytd_net", F.sum("net_total").over(w).cast(MONEY))
+
+
+def consolidate_placements(placements: DataFrame) -> DataFrame:
+    """One row per loan, where one loan may be entered under two spellings of the member id.
+
+    Rows of one campaign, normalized member and channel are one loan; a row
+    without a readable member is a loan of its own. Kept is the row whose id has a
+    check digit, then the smallest id text, then the smallest channel text. Its
+    columns stay as stored; ``member_id`` and ``n_rows``, the loan's rows, are
+    added. Choosing is a ``min`` per loan, combined before the shuffle.
+    """
+    columns = placements.columns
+    own = [c for c in columns if c not in LOAN_KEY]
+    rank = F.struct(given_check_digit("eco_nom_rut").isNull().alias("no_digit"), F.col("eco_nom_rut"), F.col("eco_canal"), F.struct(*own).alias("rest"))
+    rows = placements.select("eco_cmp_id", member_id_of("eco_nom_rut").alias("member_id"), key_text(F.trim("eco_canal")).alias("channel"), rank.alias("row"))
+    known = rows.where("member_id IS NOT NULL").groupBy("eco_cmp_id", "member_id", "channel").agg(
+        F.min("row").alias("row"), F.count(F.lit(1)).alias("n_rows"))
+    unknown = rows.where("member_id IS NULL").withColumn("n_rows", F.lit(1).cast("bigint"))
+    stored = {"eco_cmp_id": "eco_cmp_id", "eco_nom_rut": "row.eco_nom_rut", "eco_canal": "row.eco_canal"} | {c: f"row.rest.{c}" for c in own}
+    return known.unionByName(unknown).select(*[F.col(stored[c]).alias(c) for c in columns], "member_id", "n_rows")
+
+
+def loan_response_curve(merged: DataFrame, placements: DataFrame, last_day: int = 90) -> DataFrame:
+    """Per channel and day: contacts, and those followed by a loan within so many days.
+
+    A contact counts from the day of its first loan at or after it, matched on the
+    shared key, so a loan entered twice counts once. The curve accumulates over one
+    row per channel and day, not over contacts.
+    """
+    contacts = merged.where("gst_enviado AND gst_fecha IS NOT NULL").select("gst_cmp_id", "member_id", "gst_canal", "gst_fecha")
+    loans = keyed_loans(placements).select(F.col("eco_cmp_id").alias("gst_cmp_id"), "member_id", F.col("channel").alias("gst_canal"), "eco_fecha_colocacion")
+    key = ["gst_cmp_id", "member_id", "gst_canal"]
+    days = F.when(F.col("eco_fecha_colocacion") >= F.col("gst_fecha"), F.datediff("eco_fecha_colocacion", "gst_fecha"))
+    first = contacts.join(loans, key, "left").groupBy(*key).agg(F.min(days).alias("day"))
+    per_day = checkpointed(first.groupBy("gst_canal", "day").agg(F.count(F.lit(1)).alias("n")))
+    grid = per_day.groupBy("gst_canal").agg(F.sum("n").alias("n_contacts")).withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(last_day))))
+    so_far = F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("gst_canal").orderBy("day"))
+    return grid.join(per_day, ["gst_canal", "day"], "left").withColumn("n_responded", so_far).select(
+        "gst_canal", "day", "n_contacts", "n_responded", (F.col("n_responded") / F.col("n_contacts")).alias("response_rate"))
+
+
+def disbursement_survival(loans: DataFrame, as_of: dt.date) -> DataFrame:
+    """Kaplan-Meier share of each office's loans still waiting for their money, by days since placement.
+
+    ``loans`` is one row per loan. Those pending on ``as_of`` count as waiting for
+    as long as they have been, instead of being left out. Loans placed later than
+    that, or disbursed before they were placed, take no part.
+    """
+    placed, paid, end = F.to_date("eco_fecha_colocacion"), F.to_date("eco_fecha_desembolso"), F.lit(as_of)
+    done = F.coalesce(paid <= end, F.lit(False))
+    spans = loans.where((placed <= end) & F.coalesce(paid >= placed, F.lit(True))).select(
+        office_of().alias("office"), F.datediff(F.when(done, paid).otherwise(end), placed).alias("day"), done.alias("done"))
+    days = spans.groupBy("office", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if("done").alias("n_disbursed"))
+    later = Window.partitionBy("office").orderBy(F.desc("day"))
+    waiting = days.withColumn("n_waiting", F.sum("n").over(later)).where("n_disbursed > 0")
+    stays = 1 - F.col("n_disbursed") / F.col("n_waiting")
+    so_far = Window.partitionBy("office").orderBy("day")
+    # A product as a sum of logarithms; once nobody waits, nobody does later.
+    share = F.when(F.min(stays).over(so_far) > 0, F.exp(F.sum(F.when(stays > 0, F.ln(stays))).over(so_far))).otherwise(0.0)
+    return waiting.select("office", "day", "n_waiting", "n_disbursed", share.alias("waiting_share"))
+
+
+def campaign_loan_income(loans: DataFrame, last_term: int = 120, highest_rate: int = 10) -> tuple[DataFrame, DataFrame]:
+    """What each campaign's disbursed loans pay back per month, and the loans set aside.
+
+    ``loans`` is one row per loan. Each is repaid in equal instalments at its
+    monthly rate, from the month after disbursement on. After k of n instalments a
+    loan of P at rate i owes P * (1 - (1+i)^(k-n)) / (1 - (1+i)^-n), so every
+    instalment is computed by itself. Loans without a positive amount, a term up to
+    ``last_term`` months or a rate up to ``highest_rate`` percent are set aside.
+    """
+    amount, term, rate = F.col("eco_monto_credito_bruto"), F.col("eco_plazo"), F.col("eco_tasa")
+    usable = F.coalesce((amount > 0) & term.between(1, last_term) & rate.between(0, highest_rate), F.lit(False))
+    disbursed = loans.where("eco_fecha_desembolso IS NOT NULL")
+    owed = disbursed.where(usable).select(
+        "eco_cmp_id", month_index(period_of("eco_fecha_desembolso")).alias("start"), amount.cast("double").alias("p"), term.alias("n"),
+        (rate.cast("double") / 100).alias("i"), F.explode(F.sequence(F.lit(1), term)).alias("k"))
+    p, n, i, k = (F.col(c) for c in "pnik")
+
+    def factor(months: Column) -> Column:
+        """1 - (1+i)^-months, exact also for small rates."""
+        return -F.expm1(-months * F.log1p(i))
+
+    interest = F.when(i > 0, i * p * factor(n - k + 1) / factor(n)).otherwise(0.0)
+    principal = F.when(i > 0, p * i / factor(n) - interest).otherwise(p / n)
+    income = owed.groupBy("eco_cmp_id", period_of_month_index(F.col("start") + k).alias("due_period")).agg(
+        F.count(F.lit(1)).alias("n_instalments"), F.sum(principal).alias("principal_due"), F.sum(interest).alias("interest_due"))
+    return income, disbursed.where(~usable)

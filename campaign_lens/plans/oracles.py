@@ -46,6 +46,11 @@ ORACLE_SQL: dict[str, str] = {
     "first_touch_attribution": _p.FIRST_TOUCH_ATTRIBUTION_SQL,
     "office_monthly_placements": _p.OFFICE_MONTHLY_PLACEMENTS_SQL,
     "preapproval_conversion": _p.PREAPPROVAL_CONVERSION_SQL,
+    "consolidate_placements": _p.CONSOLIDATE_PLACEMENTS_SQL,
+    "loan_response_curve": _p.LOAN_RESPONSE_CURVE_SQL,
+    "disbursement_survival": _p.DISBURSEMENT_SURVIVAL_SQL,
+    "campaign_loan_income": _p.CAMPAIGN_LOAN_INCOME_SQL,
+    "resolve_appended_check_digits": _q.RESOLVE_APPENDED_CHECK_DIGITS_SQL,
     "campaign_channels": _c.CAMPAIGN_CHANNELS_SQL,
     "active_campaigns": _c.ACTIVE_CAMPAIGNS_SQL,
     "campaign_rollup": _c.CAMPAIGN_ROLLUP_SQL,

@@ -14,6 +14,7 @@ from campaign_lens.operators.campaigns import sent_members
 from campaign_lens.operators.keys import decode_int_dates
 from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.functions.ids import member_id_of
+from campaign_lens.session import new_run_dir
 from campaign_lens.sources.scan import load_table, load_tables
 from campaign_lens.plans import sqltext as _q
 
@@ -72,6 +73,29 @@ def preapproval_conversion_job(spark: SparkSession, base_dir: str, period: int =
     return g.withColumn("conversion_rate", F.col("n_converted").cast("double") / F.col("n_contacted").cast("double"))
 
 
+def consolidate_placements_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per loan, whatever spellings of the member id it was entered under."""
+    return P.consolidate_placements(load_table(spark, base_dir, "placements"))
+
+
+def loan_response_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each channel's contacts followed by a loan within 0 to 90 days."""
+    t = load_tables(spark, base_dir, ("placements", "contacts"))
+    return P.loan_response_curve(E.merge_contacts(t["contacts"]), t["placements"])
+
+
+def disbursement_survival_job(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    """Share of each office's loans that still wait for their money after each number of days."""
+    return P.disbursement_survival(consolidate_placements_job(spark, base_dir), as_of)
+
+
+def campaign_loan_income_job(spark: SparkSession, base_dir: str, set_aside_dir: str | None = None) -> DataFrame:
+    """Principal and interest due per campaign and month; loans that cannot be projected are written apart."""
+    income, faulty = P.campaign_loan_income(consolidate_placements_job(spark, base_dir))
+    faulty.write.mode("errorifexists").parquet(set_aside_dir or new_run_dir(spark, "loans_set_aside"))
+    return income
+
+
 # --- reference SQL (DuckDB) of the placement reports --------------------------------------------
 
 
@@ -173,3 +197,49 @@ SELECT segment, preapproved, count(*) AS n_contacted, count(conv.member_id) AS n
        CAST(count(conv.member_id) AS DOUBLE) / count(*) AS conversion_rate
 FROM cohort LEFT JOIN conv USING (member_id) GROUP BY 1, 2
 """
+
+_LOANS = f"""(
+  SELECT * EXCLUDE (rn, channel) FROM (
+    SELECT *, row_number() OVER (PARTITION BY eco_cmp_id, member_id, channel, CASE WHEN member_id IS NULL THEN row_id END
+                                 ORDER BY no_digit, eco_nom_rut, eco_canal) AS rn,
+           count(*) OVER (PARTITION BY eco_cmp_id, member_id, channel, CASE WHEN member_id IS NULL THEN row_id END) AS n_rows
+    FROM (SELECT *, {_q.member_id('eco_nom_rut')} AS member_id, {_q.key('trim(eco_canal)')} AS channel,
+                 {_q.given_dv('eco_nom_rut')} IS NULL AS no_digit, row_number() OVER () AS row_id FROM placements))
+  WHERE rn = 1
+)"""
+
+CONSOLIDATE_PLACEMENTS_SQL = f"SELECT * EXCLUDE (no_digit, row_id) FROM {_LOANS}"
+
+LOAN_RESPONSE_CURVE_SQL = f"""
+WITH c AS (SELECT gst_cmp_id, member_id, gst_canal, gst_fecha FROM {_MERGED} WHERE gst_enviado AND gst_fecha IS NOT NULL),
+r AS (SELECT c.gst_canal, (SELECT min(CAST(p.eco_fecha_colocacion AS DATE) - CAST(c.gst_fecha AS DATE)) FROM placements p
+                           WHERE p.eco_cmp_id = c.gst_cmp_id AND {_q.member_id('p.eco_nom_rut')} = c.member_id
+                             AND {_q.key('trim(p.eco_canal)')} = c.gst_canal AND p.eco_fecha_colocacion >= c.gst_fecha) AS d FROM c)
+SELECT r.gst_canal, CAST(g.day AS INTEGER) AS day, count(*) AS n_contacts, count(*) FILTER (WHERE r.d <= g.day) AS n_responded,
+       count(*) FILTER (WHERE r.d <= g.day) / count(*) AS response_rate
+FROM r, range(91) g(day) GROUP BY 1, 2
+"""
+
+DISBURSEMENT_SURVIVAL_SQL = f"""
+WITH l AS (SELECT {_OFFICE} AS office, CAST(eco_fecha_colocacion AS DATE) AS placed, CAST(eco_fecha_desembolso AS DATE) AS paid FROM {_LOANS}),
+s AS (SELECT office, coalesce(paid <= DATE '2025-03-31', false) AS done, least(coalesce(paid, DATE '2025-03-31'), DATE '2025-03-31') - placed AS day
+      FROM l WHERE placed <= DATE '2025-03-31' AND coalesce(paid >= placed, true)),
+d AS (SELECT office, day, count(*) AS n, count(*) FILTER (WHERE done) AS n_disbursed FROM s GROUP BY 1, 2),
+w AS (SELECT *, sum(n) OVER (PARTITION BY office ORDER BY day DESC) AS n_waiting FROM d)
+SELECT office, CAST(day AS INTEGER) AS day, CAST(n_waiting AS BIGINT) AS n_waiting, n_disbursed,
+       product(1 - n_disbursed / n_waiting) OVER (PARTITION BY office ORDER BY day) AS waiting_share
+FROM w WHERE n_disbursed > 0
+"""
+
+CAMPAIGN_LOAN_INCOME_SQL = f"""
+WITH RECURSIVE l AS (
+  SELECT row_number() OVER () AS loan, eco_cmp_id, date_trunc('month', eco_fecha_desembolso) AS start, CAST(eco_monto_credito_bruto AS DOUBLE) AS p,
+         CAST(eco_tasa AS DOUBLE) / 100 AS i, eco_plazo AS n
+  FROM {_LOANS} WHERE eco_fecha_desembolso IS NOT NULL AND eco_monto_credito_bruto > 0 AND eco_plazo BETWEEN 1 AND 120 AND eco_tasa BETWEEN 0 AND 10),
+a AS (SELECT *, CASE WHEN i = 0 THEN p / n ELSE p * i / (1 - pow(1 + i, -n)) END AS instalment FROM l),
+s AS (SELECT loan, eco_cmp_id, start, i, n, instalment, 1 AS k, p * i AS interest, p - (instalment - p * i) AS owed FROM a
+      UNION ALL SELECT loan, eco_cmp_id, start, i, n, instalment, k + 1, owed * i, owed - (instalment - owed * i) FROM s WHERE k < n)
+SELECT eco_cmp_id, CAST(strftime(start + to_months(k), '%Y%m') AS INTEGER) AS due_period, count(*) AS n_instalments,
+       sum(instalment - interest) AS principal_due, sum(interest) AS interest_due
+FROM s GROUP BY 1, 2
+"""

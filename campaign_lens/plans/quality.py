@@ -91,6 +91,12 @@ def email_identity_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame
     return K.email_identity_clusters(load_table(spark, base_dir, "member_directory"))
 
 
+def resolve_appended_check_digits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which ids written without a hyphen end in a check digit, by the members they name."""
+    t = load_tables(spark, base_dir, [name for name, _ in K.TEXT_ID_COLUMNS])
+    return K.resolve_appended_digits(t, load_table(spark, base_dir, "members"))
+
+
 # --- reference SQL (DuckDB) of the data-quality reports -----------------------------------------
 
 
@@ -231,3 +237,22 @@ SELECT member_id, {_q.check_digit('member_id')} AS computed_dv, count(DISTINCT r
        coalesce(bool_or(dv IS NOT NULL AND dv <> {_q.check_digit('member_id')}), false) AS dv_conflict
 FROM s WHERE member_id IS NOT NULL GROUP BY member_id
 """
+
+_HYPHENLESS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {_q.clean_id(col)} AS id_text FROM {table}" for table, col in K.TEXT_ID_COLUMNS)
+
+RESOLVE_APPENDED_CHECK_DIGITS_SQL = f"""
+WITH t AS (SELECT table_name, id_text, count(*) AS n_rows FROM ({_HYPHENLESS})
+           WHERE regexp_full_match(id_text, '[0-9]{{1,9}}[0-9K]') GROUP BY 1, 2),
+r AS (SELECT *, TRY_CAST(left(id_text, length(id_text) - 1) AS BIGINT) AS body,
+             CASE WHEN length(id_text) <= 9 THEN TRY_CAST(id_text AS BIGINT) END AS bare FROM t),
+k AS (SELECT *, bare IN (SELECT Afiliado_Rut FROM members WHERE Afiliado_Rut IS NOT NULL) AS bare_known,
+             right(id_text, 1) = {_q.check_digit('body')} AND body IN (SELECT Afiliado_Rut FROM members WHERE Afiliado_Rut IS NOT NULL)
+               AS appended_known FROM r)
+SELECT table_name, id_text,
+       CASE WHEN coalesce(bare_known, false) AND appended_known THEN 'ambiguous' WHEN bare_known THEN 'bare'
+            WHEN appended_known THEN 'appended' ELSE 'unknown' END AS resolution,
+       CASE WHEN coalesce(bare_known, false) AND NOT appended_known THEN bare
+            WHEN appended_known AND NOT coalesce(bare_known, false) THEN body END AS member_id, n_rows
+FROM k
+"""
