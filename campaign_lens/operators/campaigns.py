@@ -20,17 +20,42 @@ from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.sources.contracts import CHANNEL_FLAGS, CHANNEL_IDS
 
 
-def campaign_channels(campaigns: DataFrame) -> DataFrame:
-    """One row per campaign and enabled channel (flag non-null and non-zero), with its lookup id."""
+def channel_lookup(channels: DataFrame) -> DataFrame:
+    """``channel`` and its smallest ``can_id`` from the channel table; names ignore case and outer blanks."""
+    return channels.where("can_nombre IS NOT NULL").groupBy(key_text(F.trim("can_nombre")).alias("channel")).agg(F.min("can_id").cast("bigint").alias("can_id"))
+
+
+def campaign_channels(campaigns: DataFrame, channels: DataFrame | None = None) -> DataFrame:
+    """One row per campaign and enabled channel (flag non-null and non-zero), with its lookup id.
+
+    The id comes from ``channels``, null where that table lacks the name, or by
+    default from the standard lookup.
+    """
     items = F.array(*[
         F.struct(F.lit(ch).alias("channel"), F.lit(CHANNEL_IDS[ch]).alias("can_id"), is_set(flag).alias("on"))
         for ch, flag in CHANNEL_FLAGS.items()
     ])
-    return (
+    enabled = (
         campaigns.select("cmp_id", F.explode(items).alias("c"))
         .where("c.on")
         .select("cmp_id", F.col("c.channel").alias("channel"), F.col("c.can_id").cast("int").alias("can_id"))
     )
+    if channels is None:
+        return enabled
+    return enabled.drop("can_id").join(channel_lookup(channels), "channel", "left").select("cmp_id", "channel", "can_id")
+
+
+def reconcile_channels(campaigns: DataFrame, merged: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per campaign and channel, enabled or used: contacts sent, and what is wrong with the pair, if anything."""
+    enabled = campaign_channels(campaigns).select("cmp_id", "channel", F.lit(True).alias("enabled"))
+    used = merged.where("gst_enviado").groupBy(F.col("gst_cmp_id").alias("cmp_id"), F.col("gst_canal").alias("channel")).agg(F.count(F.lit(1)).alias("n"))
+    known = campaigns.select("cmp_id", F.lit(True).alias("known"))
+    pairs = enabled.join(used, ["cmp_id", "channel"], "full_outer").join(known, "cmp_id", "left").join(channel_lookup(channels), "channel", "left")
+    status = (
+        F.when(F.col("known").isNull(), "unknown_campaign").when(F.col("can_id").isNull(), "unknown_channel")
+        .when(F.col("enabled").isNull(), "not_enabled").when(F.col("n").isNull(), "unused").otherwise("ok")
+    )
+    return pairs.select("cmp_id", "channel", "can_id", F.coalesce("n", F.lit(0)).alias("n_sent"), status.alias("status"))
 
 
 def enabled_channels(campaigns: DataFrame, campaign_id: int) -> list[str]:

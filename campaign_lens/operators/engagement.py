@@ -201,25 +201,6 @@ def mail_updates(collapsed: DataFrame, roster_map: DataFrame) -> DataFrame:
     )
 
 
-def infer_roster_campaigns(collapsed: DataFrame, merged: DataFrame) -> DataFrame:
-    """Roster to campaign links the tables imply: a roster's campaign is the one whose ``MAIL``
-    contacts were sent to more than half of the roster's members on the roster's send days.
-    A roster without such a campaign has no row.
-
-    Members are matched on (member, send date), an equi-join whose keys are a
-    member's mail days, and the votes are partial aggregates; ties go to the
-    smallest campaign id.
-    """
-    roster = collapsed.where("sent").select("ges_nomina", "member_id", F.col("first_send_date").alias("d")).where(F.col("d").isNotNull())
-    mails = merged.where((F.col("gst_canal") == "MAIL") & F.col("gst_enviado") & F.col("gst_fecha").isNotNull()).select(
-        "gst_cmp_id", "member_id", F.to_date("gst_fecha").alias("d"))
-    votes = roster.join(mails, ["member_id", "d"]).groupBy("ges_nomina", "gst_cmp_id").agg(F.count(F.lit(1)).alias("n"))
-    best = votes.groupBy("ges_nomina").agg(F.max(F.struct("n", (-F.col("gst_cmp_id")).alias("neg"))).alias("b"))
-    members = collapsed.where("sent").groupBy("ges_nomina").agg(F.count(F.lit(1)).alias("members"))
-    return best.join(members, "ges_nomina").where(F.col("b.n") * 2 > F.col("members")).select(F.col("ges_nomina").alias("roster_id"), (-F.col("b.neg")).cast("bigint").alias("campaign_id"),
-                       F.col("b.n").cast("bigint").alias("matched_members"))
-
-
 # --- per-member histories --------------------------------------------------------------------
 
 def contact_history(merged: DataFrame) -> DataFrame:

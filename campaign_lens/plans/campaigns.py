@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lens.operators import campaigns as C
-from campaign_lens.sources.scan import load_table, load_tables
+from campaign_lens.operators.engagement import merge_contacts
+from campaign_lens.sources.scan import load_table, load_tables, table_path
 from campaign_lens.plans import sqltext as _q
 
 ACTIVITY_START = dt.date(2024, 1, 1)
@@ -53,6 +54,13 @@ def campaign_overlap_members_job(spark: SparkSession, base_dir: str) -> DataFram
     return C.campaign_overlap_members(t["campaigns"], t["contacts"])
 
 
+def reconcile_campaign_channels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channels that campaigns enabled against those their contacts went through."""
+    t = load_tables(spark, base_dir, ("campaigns", "contacts"))
+    channels = spark.read.parquet(table_path(base_dir, "channels"))
+    return C.reconcile_channels(t["campaigns"], merge_contacts(t["contacts"]), channels)
+
+
 # --- reference SQL (DuckDB) of the campaign reports ---------------------------------------------
 
 
@@ -117,3 +125,14 @@ SELECT p.cmp_a, p.cmp_b, p.overlap_days, count(*) AS shared_members
 FROM pairs p JOIN s sa ON sa.cmp_id = p.cmp_a JOIN s sb ON sb.cmp_id = p.cmp_b AND sb.member_id = sa.member_id
 GROUP BY 1, 2, 3
 """
+
+RECONCILE_CAMPAIGN_CHANNELS_SQL = f"""
+WITH e AS (SELECT cmp_id, channel, true AS enabled FROM ({CAMPAIGN_CHANNELS_SQL})),
+u AS (SELECT gst_cmp_id AS cmp_id, gst_canal AS channel, count(*) AS n FROM {_q.merged_contacts()} WHERE gst_enviado GROUP BY 1, 2),
+p AS (SELECT cmp_id, channel, enabled, n, (SELECT min(can_id) FROM channels WHERE upper(trim(can_nombre)) = channel) AS can_id
+      FROM e FULL JOIN u USING (cmp_id, channel))
+SELECT cmp_id, channel, can_id, coalesce(n, 0) AS n_sent,
+       CASE WHEN cmp_id NOT IN (SELECT cmp_id FROM campaigns) THEN 'unknown_campaign' WHEN can_id IS NULL THEN 'unknown_channel'
+            WHEN enabled IS NULL THEN 'not_enabled' WHEN n IS NULL THEN 'unused' ELSE 'ok' END AS status
+FROM p
+"""

@@ -101,23 +101,21 @@ def consolidate_blacklist_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.consolidate_blacklist(load_table(spark, base_dir, "blacklist"))
 
 
-def mail_updates_to_contacts_job(spark: SparkSession, base_dir: str, roster_map: DataFrame | None = None) -> DataFrame:
+def mail_updates_to_contacts_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merged contacts after folding in collapsed mail actions as MAIL updates.
 
-    ``roster_map`` (default: the extract's ``roster_map`` table) names each
-    roster's campaign in ``Nomina_Id`` and ``Camp_Id``. A roster that it does not
-    list goes to a campaign only if that one's MAIL contacts reached more than
-    half of its members on its send days. Actions of any other roster, or of one
-    listed without a campaign, add nothing.
+    The ``roster_map`` table names each roster's campaign. Actions of a roster
+    without one update nothing: they are written to ``unmapped`` under ``out_dir``,
+    beside the merged table in ``contacts``.
     """
-    t = load_tables(spark, base_dir, ("mail_log", "contacts"))
-    merged = E.merge_contacts(t["contacts"])
-    collapsed = E.collapse_mail_log(t["mail_log"])
-    given = spark.read.parquet(table_path(base_dir, "roster_map")) if roster_map is None else roster_map
-    given = given.select(F.col("Nomina_Id").cast("bigint").alias("roster_id"), F.col("Camp_Id").cast("bigint").alias("campaign_id"))
-    inferred = E.infer_roster_campaigns(collapsed, merged).join(given, "roster_id", "left_anti").select("roster_id", "campaign_id")
-    updates = E.mail_updates(collapsed, given.where("campaign_id IS NOT NULL").unionByName(inferred))
-    return E.fold_contacts(merged.drop("gst_nom_rut").unionByName(updates))
+    out = out_dir or new_run_dir(spark, "mail_updates")
+    collapsed = E.collapse_mail_log(load_table(spark, base_dir, "mail_log"))
+    given = spark.read.parquet(table_path(base_dir, "roster_map")).where("Camp_Id IS NOT NULL").select(
+        F.col("Nomina_Id").cast("bigint").alias("roster_id"), F.col("Camp_Id").cast("bigint").alias("campaign_id"))
+    collapsed.join(given, F.col("ges_nomina") == F.col("roster_id"), "left_anti").write.mode("errorifexists").parquet(f"{out}/unmapped")
+    merged = merged_contacts(spark, base_dir).drop("gst_nom_rut").unionByName(E.mail_updates(collapsed, given))
+    E.fold_contacts(merged).write.mode("errorifexists").parquet(f"{out}/contacts")
+    return spark.read.parquet(f"{out}/contacts")
 
 
 def approx_distinct_contacted_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,3 +284,14 @@ SELECT l.member_id, l.last_period, l.last_segment, coalesce(c.n_campaigns_sent,
        EXISTS (SELECT 1 FROM members_on_leave o WHERE CAST(o.Afiliado_Rut AS BIGINT) = l.member_id) AS on_leave
 FROM latest l LEFT JOIN c USING (member_id) LEFT JOIN p USING (member_id)
 """
+
+MAIL_UPDATES_TO_CONTACTS_SQL = f"""
+WITH u AS (SELECT gst_cmp_id, member_id, gst_canal, gst_fecha, gst_enviado, gst_recibido, gst_abierto, gst_click, gst_desuscrito FROM {_MERGED}
+           UNION ALL
+           SELECT r.Camp_Id, c.member_id, 'MAIL', CAST(c.first_send_date AS TIMESTAMP), c.sent, CAST(c.sent AND NOT c.bounced AS SMALLINT), c.opened,
+                  c.clicked, c.unsubscribed
+           FROM {_COLLAPSED} c JOIN roster_map r ON r.Nomina_Id = c.ges_nomina WHERE r.Camp_Id IS NOT NULL)
+SELECT gst_cmp_id, member_id, gst_canal, {_q.rut_text('member_id')} AS gst_nom_rut, min(gst_fecha) AS gst_fecha, bool_or(gst_enviado) AS gst_enviado,
+       max(gst_recibido) AS gst_recibido, bool_or(gst_abierto) AS gst_abierto, bool_or(gst_click) AS gst_click, bool_or(gst_desuscrito) AS gst_desuscrito
+FROM u GROUP BY 1, 2, 3
+"""

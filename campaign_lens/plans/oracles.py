@@ -9,6 +9,7 @@ from campaign_lens.plans import campaigns as _c
 from campaign_lens.plans import engagement as _e
 from campaign_lens.plans import placements as _p
 from campaign_lens.plans import quality as _q
+from campaign_lens.plans import workflows as _w
 
 ORACLE_SQL: dict[str, str] = {
     "member_snapshot": _a.MEMBER_SNAPSHOT_SQL,
@@ -51,6 +52,9 @@ ORACLE_SQL: dict[str, str] = {
     "disbursement_survival": _p.DISBURSEMENT_SURVIVAL_SQL,
     "campaign_loan_income": _p.CAMPAIGN_LOAN_INCOME_SQL,
     "resolve_appended_check_digits": _q.RESOLVE_APPENDED_CHECK_DIGITS_SQL,
+    "plan_monthly_rosters": _w.PLAN_MONTHLY_ROSTERS_SQL,
+    "mail_updates_to_contacts": _e.MAIL_UPDATES_TO_CONTACTS_SQL,
+    "reconcile_campaign_channels": _c.RECONCILE_CAMPAIGN_CHANNELS_SQL,
     "campaign_channels": _c.CAMPAIGN_CHANNELS_SQL,
     "active_campaigns": _c.ACTIVE_CAMPAIGNS_SQL,
     "campaign_rollup": _c.CAMPAIGN_ROLLUP_SQL,

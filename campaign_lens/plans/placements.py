@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_lens.operators import attribution as T
 from campaign_lens.operators import engagement as E
 from campaign_lens.operators import placements as P
 from campaign_lens.operators.audience import member_snapshot
@@ -17,6 +18,7 @@ from campaign_lens.functions.ids import member_id_of
 from campaign_lens.session import new_run_dir
 from campaign_lens.sources.scan import load_table, load_tables
 from campaign_lens.plans import sqltext as _q
+from campaign_lens.plans.audience import control_group_split_job
 
 
 def attribute_placements_job(spark: SparkSession, base_dir: str, window_days: int = 30) -> DataFrame:
@@ -96,6 +98,17 @@ def campaign_loan_income_job(spark: SparkSession, base_dir: str, set_aside_dir:
     return income
 
 
+def multi_touch_attribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit for each campaign's loans, shared among the channels that contacted the borrower."""
+    t = load_tables(spark, base_dir, ("placements", "contacts"))
+    return T.multi_touch_attribution(E.merge_contacts(t["contacts"]), t["placements"])
+
+
+def campaign_lift_job(spark: SparkSession, base_dir: str, first_day: dt.date = dt.date(2024, 7, 1), last_day: dt.date = dt.date(2024, 7, 30)) -> DataFrame:
+    """Loan conversion per segment of the June 2024 audience against its hold-out group."""
+    return T.campaign_lift(control_group_split_job(spark, base_dir), load_table(spark, base_dir, "placements"), first_day, last_day)
+
+
 # --- reference SQL (DuckDB) of the placement reports --------------------------------------------
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from campaign_lens.operators import audience as A
 from campaign_lens.operators import engagement as E
 from campaign_lens.operators import placements as P
+from campaign_lens.operators import rosters as R
 from campaign_lens.operators import validation as V
 from campaign_lens.operators.campaigns import enabled_channels
+from campaign_lens.plans import sqltext as _q
 from campaign_lens.plans.audience import CASCADE_TABLES
 from campaign_lens.plans.validation import RULE_TABLES
 from campaign_lens.session import checkpointed, new_run_dir
@@ -80,3 +82,53 @@ def measure_campaigns_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Sends, attributed loans, conversion and amounts per campaign and channel."""
     out = out_dir or new_run_dir(spark, "measure_campaigns")
     return spark.read.parquet(measure_campaigns(spark, base_dir, out)["effectiveness"])
+
+
+def plan_monthly_rosters(spark: SparkSession, base_dir: str, out_dir: str, period: int = 202407, audience_period: int = 202406,
+                         as_of: dt.date = dt.date(2024, 6, 30)) -> dict[str, str]:
+    """Plan the roster of every campaign that starts in ``period``, from the latest audience.
+
+    Writes, under ``out_dir``: ``report`` (per campaign: eligible, blacklisted,
+    saturated and rostered members), ``rosters`` (one row per campaign, member and
+    enabled channel, in the key shape of contacts) and ``campaigns`` (the catalogue
+    with the rosters' sizes as planned sizes). A member may be on several rosters.
+    """
+    t = load_tables(spark, base_dir, CASCADE_TABLES + ("campaigns", "contacts"))
+    snap = A.member_snapshot(t["members"], audience_period)
+    eligible = A.apply_cascade(snap, t["cascade_filters"], A.standard_sources(t, as_of)).where("eligible")
+    starting = R.starting_campaigns(t["campaigns"], period)
+    plans = checkpointed(R.plan_rosters(eligible, starting, t["blacklist"], t["member_directory"], E.merge_contacts(t["contacts"])))
+    paths = {k: os.path.join(out_dir, k) for k in ("report", "rosters", "campaigns")}
+    R.roster_rows(plans).write.mode("errorifexists").parquet(paths["rosters"])
+    R.roster_report(plans, starting).write.mode("errorifexists").parquet(paths["report"])
+    sizes = spark.read.parquet(paths["report"]).select("cmp_id", "n_roster")
+    catalogue = t["campaigns"].join(sizes, "cmp_id", "left").withColumn("cmp_cant_nomina", F.coalesce("n_roster", "cmp_cant_nomina"))
+    catalogue.select(*t["campaigns"].columns).write.mode("errorifexists").parquet(paths["campaigns"])
+    return paths
+
+
+def plan_monthly_rosters_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Members on, and kept off, the roster of every campaign starting in July 2024."""
+    return spark.read.parquet(plan_monthly_rosters(spark, base_dir, out_dir or new_run_dir(spark, "monthly_rosters"))["report"])
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+PLAN_MONTHLY_ROSTERS_SQL = f"""
+WITH c AS (SELECT * FROM (SELECT cmp_id, {_q.int_date('cmp_fecha_inicio')} AS start_date,
+                                 CAST({_q.is_set('cmp_canal_sms')} AS INT) + CAST({_q.is_set('cmp_canal_mail')} AS INT) + CAST({_q.is_set('cmp_canal_call')} AS INT) AS n_channels
+                          FROM campaigns) WHERE n_channels > 0 AND start_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-31'),
+e AS (SELECT member_id FROM {_q.cascade(202406, '2024-06-30')} WHERE eligible),
+b AS (SELECT {_q.member_id('Afiliado_Rut')} AS member_id, Camp_Id FROM blacklist
+      UNION SELECT {_q.member_id('d.Afiliado_Rut')}, l.Camp_Id FROM blacklist l JOIN member_directory d ON {_q.email('d.Email')} = {_q.email('l.Email')}),
+o AS (SELECT c.cmp_id, m.member_id FROM c JOIN {_q.merged_contacts()} m
+        ON m.gst_enviado AND CAST(m.gst_fecha AS DATE) < c.start_date AND CAST(m.gst_fecha AS DATE) >= c.start_date - 30
+      GROUP BY 1, 2 HAVING count(*) >= 4),
+x AS (SELECT c.cmp_id, e.member_id,
+             EXISTS (SELECT 1 FROM b WHERE b.member_id = e.member_id AND coalesce(b.Camp_Id, c.cmp_id) = c.cmp_id) AS listed,
+             EXISTS (SELECT 1 FROM o WHERE o.member_id = e.member_id AND o.cmp_id = c.cmp_id) AS saturated FROM c, e)
+SELECT cmp_id, any_value(start_date) AS start_date, CAST(any_value(n_channels) AS BIGINT) AS n_channels, count(member_id) AS n_eligible,
+       count(*) FILTER (WHERE listed) AS n_blacklisted, count(*) FILTER (WHERE NOT listed AND saturated) AS n_saturated,
+       count(*) FILTER (WHERE NOT listed AND NOT saturated) AS n_roster
+FROM c LEFT JOIN x USING (cmp_id) GROUP BY 1
+"""

@@ -141,6 +141,34 @@ def assign_identity(batch: DataFrame, order_by, existing_max: int = 0, id_col: s
     return numbered.select(ident, *[c for c in batch.columns])
 
 
+def append_identity_batches(rows: DataFrame, contract: TableContract | str, batch_col: str, order_col: str, path: str) -> DataFrame:
+    """Append batches of new rows, numbered after the largest stored id, or reject them whole.
+
+    Batches go in ascending order of ``batch_col``, null first, and their rows by
+    ``order_col``, which is unique. A batch is rejected if any of its rows brings an
+    id of its own, lacks a required value or holds a text over its bound; it then
+    uses up no ids. All accepted rows are published by one write, so a run that
+    stops leaves the store as it was. Returns ``order_col``, ``batch``,
+    ``accepted`` and ``new_id`` of every new row. Assumes a single writer per store.
+    """
+    contract = _contract(contract)
+    ident = contract.identity
+    columns = [c for c in contract.column_names if c != ident]
+    texts = TableContract(contract.name, tuple(contract.column(c) for c in columns))
+    faults = [F.col(c).isNull() for c in texts.required] + [length_fault(texts)]
+    if ident in rows.columns:
+        faults.append(F.col(ident).isNotNull())
+    marked = rows.select(*columns, F.col(order_col).alias("_order"), F.col(batch_col).alias("_batch"), F.greatest(*faults, F.lit(False)).alias("_fault"))
+    verdicts = checkpointed(marked.groupBy("_batch").agg(F.bool_or("_fault").alias("_rejected"))).alias("v")
+    judged = marked.alias("m").join(verdicts, F.col("m._batch").eqNullSafe(F.col("v._batch"))).select("m.*", "_rejected")
+    start = stored_max_identity(rows.sparkSession, contract, path) + 1
+    numbered = global_sequence(judged.where("NOT _rejected").drop("_fault", "_rejected"), ["_batch", "_order"], out="_id", start=start)
+    numbered.select(*[F.col("_id").alias(c) if c == ident else c for c in contract.column_names]).write.mode("append").parquet(path)
+    rejected = judged.where("_rejected").select("_order", "_batch", F.lit(False).alias("accepted"), F.lit(None).cast("bigint").alias("new_id"))
+    return numbered.select("_order", "_batch", F.lit(True).alias("accepted"), F.col("_id").alias("new_id")).unionByName(rejected).select(
+        F.col("_order").alias(order_col), F.col("_batch").alias("batch"), "accepted", "new_id")
+
+
 def stored_max_identity(spark: SparkSession, contract: TableContract | str, path: str) -> int:
     contract = _contract(contract)
     stored = _stored(spark, contract, path)

@@ -36,3 +36,11 @@ def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     cols = [d[0] for d in res.description]
     rows = sorted((tuple(normalize(x) for x in r) for r in res.fetchall()), key=_sort_key)
     return cols, rows
+
+
+def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
+    """Equal rows; numbers may differ by what summing in another order changes."""
+    assert len(got) == len(want)
+    for a, b in zip(got, want, strict=True):
+        close = [math.isclose(x, y, rel_tol=1e-9, abs_tol=1.1e-6) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b, strict=True)]
+        assert all(close), (a, b)

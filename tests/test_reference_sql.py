@@ -6,7 +6,7 @@ import pytest
 
 from campaign_lens.plans import audience, campaigns, engagement, placements, quality, workflows
 from campaign_lens.plans.oracles import ORACLE_SQL
-from tests.helpers import duckdb_rows, rows_of
+from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 
 MODULES = (audience, campaigns, engagement, placements, quality, workflows)
 
@@ -26,4 +26,4 @@ def test_report_matches_reference_sql(spark, request, folder, name):
     df = job_for(name)(spark, base)
     cols, want = duckdb_rows(base, ORACLE_SQL[name])
     assert df.columns == cols
-    assert rows_of(df) == want
+    assert_same_rows(rows_of(df), want)

@@ -65,15 +65,6 @@ def test_campaigns_without_a_near_end_overlap(spark):
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, 3)]
 
 
-def test_rosters_need_a_majority(spark):
-    day = dt.date(2024, 5, 1)
-    mails = [(1, m, True, day) for m in (1, 2, 3)] + [(2, m, True, day) for m in (1, 4, 5)]
-    collapsed = spark.createDataFrame(mails, "ges_nomina int, member_id long, sent boolean, first_send_date date")
-    merged = spark.createDataFrame([(7, m, "MAIL", True, dt.datetime(2024, 5, 1, 9)) for m in (1, 2)],
-                                   "gst_cmp_id long, member_id long, gst_canal string, gst_enviado boolean, gst_fecha timestamp_ntz")
-    assert [(r[0], r[1]) for r in E.infer_roster_campaigns(collapsed, merged).collect()] == [(1, 7)]
-
-
 def test_members_without_a_period_are_not_dropped(spark, tmp_dir):
     members = spark.createDataFrame([(None, 1), (202401, 2)], "Periodo int, Afiliado_Rut int")
     with pytest.raises(ValueError):
