@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaign_lens.llm.tables import tidy
+
 #: Longest context in bytes. A context and the byte after it fit 32 bits.
 ORDER = 3
 #: A context is kept if at least this share of its class's bytes follow it, so
@@ -80,6 +82,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
     sums its own counts first, so the shuffle carries distinct grams only.
     """
 
+    @tidy
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:

@@ -8,12 +8,15 @@ shortest code.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.llm.context_models import ContextModels, count_grams, fit_models
+from campaign_lens.llm.tables import tidy
 
 UNKNOWN = "und"
 #: A text of at least so many bytes is in no learned language if none gives it a
@@ -58,16 +61,18 @@ def language_of(spark: SparkSession, text: Column, models: ContextModels | None)
     shared = spark.sparkContext.broadcast(models.tables)
 
     @F.pandas_udf("lang string, score double, bits_per_byte double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    @tidy
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         learned = ContextModels(*shared.value)
-        bits, size = learned.bits(texts)
-        best = bits.argmin(1)
-        least = bits.min(1)
-        odds = np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-        return pd.DataFrame({
-            "lang": np.array(learned.labels, object)[best], "score": 1 / odds,
-            "bits_per_byte": least / np.maximum(size, 1),
-        })
+        for texts in batches:
+            bits, size = learned.bits(texts)
+            best = bits.argmin(1)
+            least = bits.min(1)
+            odds = np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
+            yield pd.DataFrame({
+                "lang": np.array(learned.labels, object)[best], "score": 1 / odds,
+                "bits_per_byte": least / np.maximum(size, 1),
+            })
 
     return F.when(text.rlike(r"\p{L}"), identify(text)).otherwise(unknown)
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_lens.llm.tables import tidy
+
 SEQUENCE_TOKENS = 2048
 #: How much each part of the residual counts. Free tokens decide; the other two
 #: break ties.
@@ -42,6 +44,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_dir: str | None = None, longest:
     with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    @tidy
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
 

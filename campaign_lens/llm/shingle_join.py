@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.llm.components import connected_components
-from campaign_lens.llm.tables import broadcast_if_small, written
+from campaign_lens.llm.tables import broadcast_if_small, tidy, written
 
 WORDS = 5
 #: Sets link at an overlap of SHARED / WHOLE of their union.
@@ -128,6 +128,7 @@ def _first_look(docs: DataFrame) -> DataFrame:
     ``text_key`` tells rows apart that share a ``doc_id`` but not a text.
     """
 
+    @tidy
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher()
         for batch in batches:
@@ -148,6 +149,7 @@ def _first_look(docs: DataFrame) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
+    @tidy
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = ShingleHasher()
         for batch in batches:

@@ -1,5 +1,11 @@
 """Intermediate tables in the folder that all executors share."""
 
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +15,21 @@ from campaign_lens.session import new_run_dir
 BROADCAST_IDS = 2_000_000
 
 
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, a function over a task's batches, which at the end frees what they took.
+
+    Python workers outlive their tasks. Without this, each keeps room for its largest
+    batches of text while later stages need the executor's memory.
+    """
+
+    @wraps(run)
+    def tidied(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied
+
+
 def broadcast_if_small(ids: DataFrame) -> DataFrame:
     """``ids``, a narrow table, marked for broadcast if its count allows it.
 

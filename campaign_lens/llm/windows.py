@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_lens.llm.tables import tidy
 from campaign_lens.llm.tokens import ByteCoder
 
 WINDOW_TOKENS = 2048
@@ -117,6 +118,7 @@ def _cut(docs: DataFrame, coder: ByteCoder, size: int, end_id: int, buckets: int
     """Every document's full windows and its rest, dealt evenly to ``buckets``."""
     shared = docs.sparkSession.sparkContext.broadcast(coder)
 
+    @tidy
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, rows, held = shared.value, [], 0
         deal = itertools.count(TaskContext.get().partitionId() * 7919)
