@@ -47,6 +47,7 @@ ORACLE_SQL: dict[str, str] = {
     "first_touch_attribution": _p.FIRST_TOUCH_ATTRIBUTION_SQL,
     "office_monthly_placements": _p.OFFICE_MONTHLY_PLACEMENTS_SQL,
     "preapproval_conversion": _p.PREAPPROVAL_CONVERSION_SQL,
+    "reconcile_executives": _p.RECONCILE_EXECUTIVES_SQL,
     "consolidate_placements": _p.CONSOLIDATE_PLACEMENTS_SQL,
     "loan_response_curve": _p.LOAN_RESPONSE_CURVE_SQL,
     "disbursement_survival": _p.DISBURSEMENT_SURVIVAL_SQL,

@@ -11,7 +11,7 @@ from campaign_lens.operators import attribution as T
 from campaign_lens.operators import engagement as E
 from campaign_lens.operators import placements as P
 from campaign_lens.operators.audience import member_snapshot
-from campaign_lens.operators.campaigns import sent_members
+from campaign_lens.operators.executives import reconcile_executives
 from campaign_lens.operators.keys import decode_int_dates
 from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.functions.ids import member_id_of
@@ -109,6 +109,11 @@ def campaign_lift_job(spark: SparkSession, base_dir: str, first_day: dt.date = d
     return T.campaign_lift(control_group_split_job(spark, base_dir), load_table(spark, base_dir, "placements"), first_day, last_day)
 
 
+def reconcile_executives_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The executive behind every stored pair of executive id and name."""
+    return reconcile_executives(load_table(spark, base_dir, "placements"))
+
+
 # --- reference SQL (DuckDB) of the placement reports --------------------------------------------
 
 
@@ -256,3 +261,19 @@ SELECT eco_cmp_id, CAST(strftime(start + to_months(k), '%Y%m') AS INTEGER) AS du
        sum(instalment - interest) AS principal_due, sum(interest) AS interest_due
 FROM s GROUP BY 1, 2
 """
+
+_NAME = "nullif(trim(regexp_replace(upper(eco_nombre_ejecutivo), '\\s+', ' ', 'g')), '')"
+
+RECONCILE_EXECUTIVES_SQL = f"""
+WITH p AS (SELECT eco_rut_ejecutivo, eco_nombre_ejecutivo, count(*) AS n_loans, any_value({_NAME}) AS name,
+                  any_value(CASE WHEN {_q.given_dv('eco_rut_ejecutivo')} = {_q.check_digit(_q.member_id('eco_rut_ejecutivo'))}
+                                 THEN {_q.member_id('eco_rut_ejecutivo')} END) AS sound
+           FROM placements GROUP BY 1, 2),
+k AS (SELECT DISTINCT name AS known, sound AS id FROM p WHERE sound IS NOT NULL AND name IS NOT NULL),
+d AS (SELECT name, levenshtein(name, known) AS edits, id FROM (SELECT DISTINCT name FROM p WHERE sound IS NULL), k WHERE levenshtein(name, known) <= 2),
+b AS (SELECT name, count(DISTINCT id) AS n, min(id) AS id FROM d WHERE edits = (SELECT min(edits) FROM d x WHERE x.name = d.name) GROUP BY 1)
+SELECT eco_rut_ejecutivo, eco_nombre_ejecutivo, n_loans,
+       CASE WHEN sound IS NOT NULL THEN 'id' WHEN b.n = 1 THEN 'name' WHEN b.n > 1 THEN 'ambiguous' ELSE 'none' END AS match,
+       CASE WHEN sound IS NOT NULL THEN sound WHEN b.n = 1 THEN b.id END AS executive_id
+FROM p LEFT JOIN b ON b.name = p.name
+"""

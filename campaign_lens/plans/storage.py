@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import secrets
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lens.operators import quality as Q
+from campaign_lens.operators.pseudonyms import MEMBER_COLUMNS, pseudonymized
 from campaign_lens.session import job_dir, new_run_dir
 from campaign_lens.sources import sinks as S
 from campaign_lens.sources.contracts import CONTRACTS, RAW_TABLES
-from campaign_lens.sources.scan import load_table
+from campaign_lens.sources.scan import load_table, table_path
 
 INGEST_SCHEMA = ("table_name string, rows_read bigint, null_violations bigint, length_violations bigint, "
                  "key_violations bigint, rows_quarantined bigint, rows_written bigint")
@@ -132,3 +135,16 @@ def load_member_periods_job(spark: SparkSession, base_dir: str, store: str | Non
     schema = "Afiliado_Rut int, Segmento string, PreAprobado int, Periodo int"
     loaded = spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "Periodo=*"))
     return period_report(loaded)
+
+
+def publish_pseudonymized_tables_job(spark: SparkSession, base_dir: str, secret: bytes | None = None, out_dir: str | None = None) -> DataFrame:
+    """Copies of all member tables with tokens for people; returns the rows per table and member token.
+
+    The same ``secret`` gives the same tokens. Without one, a random secret is used
+    and forgotten, so that this run's copies fit together and no others.
+    """
+    out, key = out_dir or new_run_dir(spark, "pseudonymized"), secret or secrets.token_bytes(32)
+    for table in MEMBER_COLUMNS:
+        pseudonymized(spark.read.parquet(table_path(base_dir, table)), table, key).write.mode("errorifexists").parquet(os.path.join(out, table))
+    copies = [spark.read.parquet(os.path.join(out, table)).select(F.lit(table).alias("table_name"), "member_token") for table in MEMBER_COLUMNS]
+    return reduce(DataFrame.unionByName, copies).groupBy("table_name", "member_token").agg(F.count(F.lit(1)).alias("n_rows"))
