@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from campaign_lens.sources.contracts import CONTRACTS
 
@@ -59,7 +60,7 @@ def _read_or_empty(spark: SparkSession, schema: str, root: str, pattern: str) ->
 
 def read_changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The latest snapshot and all changes after it (empty when none yet)."""
-    names = [c.strip().split()[0] for c in schema.split(",")]
+    names = StructType.fromDDL(schema).names
     through = _read_or_empty(spark, "through long", root, "snapshots_done").agg(F.max("through")).first()[0]
     changes = _read_or_empty(spark, f"{schema}, batch_id long", root, "batch_id=*")
     if through is None:

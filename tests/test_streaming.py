@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from campaign_lens.operators import engagement as E
+from campaign_lens.sources.contracts import CONTRACTS
 from campaign_lens.streaming.common import batch_folder, compact, read_changes
 from campaign_lens.streaming.contacts import keyed_contacts, run_contacts_upsert_stream
+from campaign_lens.streaming.sessions import contact_sessions, run_contact_sessions_stream
 from campaign_lens.streaming.mail import (
     appended_blacklist,
     blacklist_table,
@@ -67,3 +70,20 @@ def test_changes_before_a_snapshot_are_not_read(spark, tmp_dir):
     # A row that would show if the first changes were still read.
     spark.createDataFrame([(9, 9)], schema).write.mode("overwrite").parquet(batch_folder(tmp_dir, 0))
     assert sorted(map(tuple, read_changes(spark, tmp_dir, schema).collect())) == [(1, 3), (2, 5), (3, 7)]
+
+
+def test_late_contacts_join_sessions(spark, tmp_dir):
+    """Three files: the last one brings contacts between, exactly a week after, and equal to earlier ones."""
+    schema = CONTRACTS["contacts"].schema
+    start = dt.datetime(2024, 3, 1, 12)
+
+    def land(name, rows):
+        full = [{f.name: None for f in schema} | {"gst_cmp_id": c, "gst_nom_rut": m, "gst_canal": ch, "gst_fecha": start + dt.timedelta(hours=h), "gst_enviado": True}
+                for c, m, ch, h in rows]
+        spark.createDataFrame([tuple(r.values()) for r in full], schema).write.parquet(f"{tmp_dir}/in/{name}")
+        run_contact_sessions_stream(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out", f"{tmp_dir}/ckpt", snapshot_batches=2)
+        return {(r[0], (r[1] - start).total_seconds() / 3600, (r[2] - start).total_seconds() / 3600, r[3]) for r in contact_sessions(spark, f"{tmp_dir}/out").collect()}
+
+    assert land("a", [(1, "5", "SMS", 0), (1, "5", "MAIL", 300)]) == {(5, 0, 0, 1), (5, 300, 300, 1)}
+    assert land("b", [(1, "7", "SMS", 0), (2, "7", "SMS", 168)]) == {(5, 0, 0, 1), (5, 300, 300, 1), (7, 0, 0, 1), (7, 168, 168, 1)}
+    assert land("c", [(1, "5-1", "sms ", 150), (1, "5", "SMS", 0), (9, "7", "SMS", 335)]) == {(5, 0, 300, 2), (7, 0, 0, 1), (7, 168, 335, 2)}
