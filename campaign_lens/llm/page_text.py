@@ -46,6 +46,12 @@ OTHER_NAMES = frozenset(
     " masthead cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login share sharing social related"
     " recommended comment comments reply replies disqus discussion respond widget pagination pager complementary contentinfo search".split()
 )
+#: Names that by themselves say what an element is, alone or with words of layout.
+PLAIN_NAMES = frozenset(
+    "ad ads advert adverts advertisement sponsor promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead cookie cookies consent"
+    " notice notices popup modal overlay newsletter subscribe signup login comment comments disqus widget pagination pager complementary contentinfo".split()
+)
+LAYOUT_NAMES = frozenset("area bar block bottom box container inner item left list outer right section top wrap wrapper".split())
 COMMENTS = frozenset("comment comments reply replies disqus".split())
 CONTROLS = frozenset("form button select menu".split())
 TEXT = "#"
@@ -125,6 +131,12 @@ def _named(element: str, words: frozenset[str]) -> bool:
     return tag not in MAIN | {"body", "html"} and not words.isdisjoint(names)
 
 
+def _plainly_other(element: str) -> bool:
+    """Whether an element's names leave no doubt: ``cookie-notice`` does not, ``social-policy`` does."""
+    names = set(element.split(".")[1:])
+    return _named(element, PLAIN_NAMES) and names <= PLAIN_NAMES | LAYOUT_NAMES
+
+
 def _content(path: tuple[str, ...], main: bool = False, by_name: bool = True) -> bool:
     """Whether no element is of a kind, or outside the main text has a name, that holds other text."""
     for element in path:
@@ -136,10 +148,10 @@ def _content(path: tuple[str, ...], main: bool = False, by_name: bool = True) ->
 
 
 def surplus_elements(found: list[Block], fixed: set[tuple[str, ...]]) -> set[int]:
-    """Numbers of the elements whose name suggests, and whose content shows, other text.
+    """Numbers of the elements that hold other text by their name, or by name and content.
 
-    A name alone proves nothing: a paper has a discussion. At least half of the
-    content must be links, controls or template, or it must be a list of comments.
+    Many a name proves nothing alone: a paper has a discussion. Then at least half of
+    the content must be links, controls or template, or it must be a list of comments.
     """
     whole, other = Counter(), Counter()
     alike: dict[tuple[str, ...], set[int]] = {}
@@ -148,7 +160,9 @@ def surplus_elements(found: list[Block], fixed: set[tuple[str, ...]]) -> set[int
         tags = [x.partition(".")[0] for x in path]
         share = 1.0 if path in fixed or not CONTROLS.isdisjoint(tags) else linked
         for depth, (element, number) in enumerate(zip(path, opened, strict=True)):
-            if _named(element, OTHER_NAMES):
+            if _plainly_other(element):
+                surplus.add(number)
+            elif _named(element, OTHER_NAMES):
                 whole[number] += len(text)
                 other[number] += share * len(text)
                 if _named(element, COMMENTS):

@@ -90,6 +90,14 @@ def test_a_name_alone_removes_nothing_from_the_main_part(spark):
     assert texts_of(spark, [paper.format(i) for i in range(3)]) == [f"Aims {i}\n\nMethods {i}\n\nFindings {i}" for i in range(3)]
 
 
+@pytest.mark.parametrize("extra", ["<div id=comments>A made-up remark, {0}</div>", "<div class='advert'>Buy {0} now</div>", "<div class='right sidebar'>More {0}</div>",
+                                   "<div class=cookie-notice>We use cookies.</div>", "<section class='comment-list'>One remark on {0}</section>"])
+@pytest.mark.parametrize("pages", [1, 2, 4])
+def test_plainly_named_elements_go_from_the_main_part(spark, extra, pages):
+    page = "<body><article><h1>Title {0}</h1><p>Text of {0}.</p>" + extra + "<p>End {0}.</p></article>"
+    assert texts_of(spark, [page.format(i) for i in range(pages)]) == [f"Title {i}\n\nText of {i}.\n\nEnd {i}." for i in range(pages)]
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
