@@ -38,9 +38,6 @@ class ByteCoder:
         with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
             return cls(file.read())
 
-    def __getstate__(self) -> dict:
-        return {"file": self.file}
-
     @cached_property
     def _coding(self):
         import tiktoken

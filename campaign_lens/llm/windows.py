@@ -116,11 +116,11 @@ def pour_rest(lengths: np.ndarray, windows: np.ndarray, rooms: list[int], size:
 
 def _cut(docs: DataFrame, coder: ByteCoder, size: int, end_id: int, buckets: int) -> DataFrame:
     """Every document's full windows and its rest, dealt evenly to ``buckets``."""
-    shared = docs.sparkSession.sparkContext.broadcast(coder)
+    shared = docs.sparkSession.sparkContext.broadcast(coder.file)  # plain bytes, as executors may lack the library
 
     @tidy
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, rows, held = shared.value, [], 0
+        coder, rows, held = ByteCoder(shared.value), [], 0
         deal = itertools.count(TaskContext.get().partitionId() * 7919)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
