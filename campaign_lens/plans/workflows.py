@@ -8,6 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_lens.functions.text import key_text
+from campaign_lens.operators import allocation as L
 from campaign_lens.operators import audience as A
 from campaign_lens.operators import engagement as E
 from campaign_lens.operators import placements as P
@@ -112,6 +114,34 @@ def plan_monthly_rosters_job(spark: SparkSession, base_dir: str, out_dir: str |
     return spark.read.parquet(plan_monthly_rosters(spark, base_dir, out_dir or new_run_dir(spark, "monthly_rosters"))["report"])
 
 
+def allocate_contacts(spark: SparkSession, base_dir: str, out_dir: str, period: int = 202407, audience_period: int = 202406,
+                      as_of: dt.date = dt.date(2024, 6, 30), members_per_group: int = L.MEMBERS_PER_GROUP) -> dict[str, str]:
+    """Give each member at most one of the campaigns that start in ``period`` and whose roster lists it.
+
+    A member is worth to a campaign what its segment's past loan rate is for the
+    campaign's concept; no campaign gets more members than its stored planned size.
+    Writes, under ``out_dir``: ``allocation`` (member, campaign and value) and
+    ``rosters`` (one row per member and enabled channel, in the key shape of contacts).
+    """
+    t = load_tables(spark, base_dir, CASCADE_TABLES + ("campaigns", "contacts", "placements"))
+    merged = checkpointed(E.merge_contacts(t["contacts"]))
+    cascaded = checkpointed(A.apply_cascade(A.member_snapshot(t["members"], audience_period), t["cascade_filters"], A.standard_sources(t, as_of)))
+    starting = R.starting_campaigns(t["campaigns"], period)
+    plans = checkpointed(R.plan_rosters(cascaded.where("eligible"), starting, t["blacklist"], t["member_directory"], merged))
+    rates = L.past_loan_rates(merged, t["placements"], t["campaigns"], cascaded, dt.date(period // 100, period % 100, 1))
+    terms = t["campaigns"].where(F.col("cmp_id").isin([c for c, _, _ in starting])).select(
+        F.col("cmp_id").cast("bigint"), key_text(F.trim("cmp_concepto")), F.col("cmp_cant_nomina").cast("bigint")).orderBy("cmp_id")
+    paths = {k: os.path.join(out_dir, k) for k in ("allocation", "rosters")}
+    L.allocate_members(plans, rates, [tuple(r) for r in terms.collect()], members_per_group).write.mode("errorifexists").parquet(paths["allocation"])
+    L.allocated_rosters(spark.read.parquet(paths["allocation"]), {c: ch for c, _, ch in starting}).write.mode("errorifexists").parquet(paths["rosters"])
+    return paths
+
+
+def allocate_contacts_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The one July 2024 campaign that each member is contacted for, and what the contact is worth."""
+    return spark.read.parquet(allocate_contacts(spark, base_dir, out_dir or new_run_dir(spark, "allocated_contacts"))["allocation"])
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 PLAN_MONTHLY_ROSTERS_SQL = f"""
@@ -132,3 +162,26 @@ SELECT cmp_id, any_value(start_date) AS start_date, CAST(any_value(n_channels) A
        count(*) FILTER (WHERE NOT listed AND NOT saturated) AS n_roster
 FROM c LEFT JOIN x USING (cmp_id) GROUP BY 1
 """
+
+# What every member on a roster is worth to its campaign; an allocation picks at most one row per member.
+ROSTER_VALUES_SQL = f"""
+WITH c AS (SELECT * FROM (SELECT cmp_id, cmp_cant_nomina, {_q.key('trim(cmp_concepto)')} AS concept, {_q.int_date('cmp_fecha_inicio')} AS start_date,
+                                 {_q.is_set('cmp_canal_sms')} OR {_q.is_set('cmp_canal_mail')} OR {_q.is_set('cmp_canal_call')} AS enabled FROM campaigns)
+           WHERE enabled AND start_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-31'),
+s AS (SELECT * FROM {_q.cascade(202406, '2024-06-30')}),
+m AS (SELECT * FROM {_q.merged_contacts()}),
+b AS (SELECT {_q.member_id('Afiliado_Rut')} AS member_id, Camp_Id FROM blacklist
+      UNION SELECT {_q.member_id('d.Afiliado_Rut')}, l.Camp_Id FROM blacklist l JOIN member_directory d ON {_q.email('d.Email')} = {_q.email('l.Email')}),
+o AS (SELECT c.cmp_id, m.member_id FROM c JOIN m ON m.gst_enviado AND CAST(m.gst_fecha AS DATE) < c.start_date AND CAST(m.gst_fecha AS DATE) >= c.start_date - 30
+      GROUP BY 1, 2 HAVING count(*) >= 4),
+r AS (SELECT s.segment, {_q.key('trim(k.cmp_concepto)')} AS concept,
+             avg(CASE WHEN EXISTS (SELECT 1 FROM placements p WHERE p.eco_cmp_id = m.gst_cmp_id AND {_q.member_id('p.eco_nom_rut')} = m.member_id
+                                     AND {_q.key('trim(p.eco_canal)')} = m.gst_canal AND p.eco_fecha_colocacion < DATE '2024-07-01'
+                                     AND p.eco_fecha_colocacion >= m.gst_fecha
+                                     AND CAST(p.eco_fecha_colocacion AS DATE) - CAST(m.gst_fecha AS DATE) <= 30) THEN 1.0 ELSE 0.0 END) AS rate
+      FROM m JOIN s USING (member_id) JOIN campaigns k ON k.cmp_id = m.gst_cmp_id WHERE m.gst_enviado AND m.gst_fecha < DATE '2024-07-01' GROUP BY 1, 2)
+SELECT s.member_id, c.cmp_id, CAST(coalesce(r.rate, 0) AS DOUBLE) AS value, c.cmp_cant_nomina AS planned
+FROM s CROSS JOIN c LEFT JOIN r ON r.segment IS NOT DISTINCT FROM s.segment AND r.concept IS NOT DISTINCT FROM c.concept
+WHERE s.eligible AND NOT EXISTS (SELECT 1 FROM b WHERE b.member_id = s.member_id AND coalesce(b.Camp_Id, c.cmp_id) = c.cmp_id)
+  AND NOT EXISTS (SELECT 1 FROM o WHERE o.member_id = s.member_id AND o.cmp_id = c.cmp_id)
+"""
