@@ -29,6 +29,7 @@ from campaign_lens.session import checkpointed, new_run_dir
 
 CATEGORICAL = ["gst_canal", "concept", "sub_concept", "segment"]
 NUMERIC = ["preapproved_f", "prior_contacts_log", "prior_open_rate"]
+FINANCES = ["income", "debt", "enquiries", "no_income", "no_debt", "no_enquiries"]
 
 
 def _pipeline(categorical, numeric, label: str, seed: int) -> Pipeline:
@@ -113,26 +114,41 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score
     return float(ev.evaluate(scored.select(F.col(score_col).cast("double"), F.col(label_col).cast("double"))))
 
 
-def placement_propensity(merged: DataFrame, placements: DataFrame, campaigns: DataFrame, members: DataFrame,
-                         period: int = 202406, seed: int = 7) -> DataFrame:
+def with_finances(df: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``df`` with its members' employment, income, debt and credit enquiries as features.
+
+    A missing value is 0 and sets a flag of its own, so a model can weigh it freely.
+    """
+    values = {"income": F.log1p("Renta_Mensual"), "debt": F.log1p("Deuda_Vigente"), "enquiries": F.col("Consultas_Credito").cast("double")}
+    known = profiles.select(F.col("Afiliado_Rut").alias("member_id"), key_text(F.trim("Situacion_Laboral")).alias("employment"),
+                            *[v.alias(name) for name, v in values.items()])
+    joined = df.join(known, "member_id", "left")
+    return joined.select(*df.columns, F.coalesce("employment", F.lit("UNKNOWN")).alias("employment"),
+                         *[F.coalesce(name, F.lit(0.0)).alias(name) for name in values],
+                         *[F.isnull(name).cast("double").alias(f"no_{name}") for name in values])
+
+
+def placement_propensity(merged: DataFrame, placements: DataFrame, campaigns: DataFrame, members: DataFrame, profiles: DataFrame,
+                         period: int = 202406, profiled_on: dt.date = dt.date(2023, 12, 31), seed: int = 7) -> DataFrame:
     """Score the members of ``period``'s snapshot by their chance of taking a campaign loan if contacted.
 
-    Examples are sent (campaign, member) pairs of campaigns starting before the
-    period; the label is a loan placed for that campaign and member before it. Features:
-    segment and pre-approval of the member in the campaign's start month, and
-    the member's prior contacts and opens. Scored members get the features
-    they hold at the period's first day.
+    Examples are sent (campaign, member) pairs of campaigns that start after the day
+    of the credit ``profiles``, which must not know the loans to be learnt, and before
+    the period; the label is a loan placed for that campaign and member before it.
+    Features: the member's finances, its segment and pre-approval in the campaign's
+    start month, and its prior contacts and opens. Scored members get the features they
+    hold at the period's first day.
     """
     first_day = dt.date(period // 100, period % 100, 1)
     loans = placements.where(F.col("eco_fecha_colocacion") < F.lit(first_day)).select(F.col("eco_cmp_id").alias("gst_cmp_id"), member_id_of("eco_nom_rut").alias("member_id")).where(
         F.col("member_id").isNotNull()).distinct().withColumn("took", F.lit(1.0))
     feats = contact_features(merged, campaigns, members)
-    pairs = feats.where(F.col("start_date") < F.lit(first_day)).groupBy("gst_cmp_id", "member_id").agg(
+    pairs = feats.where((F.col("start_date") > F.lit(profiled_on)) & (F.col("start_date") < F.lit(first_day))).groupBy("gst_cmp_id", "member_id").agg(
         F.min("segment").alias("segment"), F.max("preapproved_f").alias("preapproved_f"),
         F.min("prior_contacts_log").alias("prior_contacts_log"), F.min("prior_open_rate").alias("prior_open_rate"))
-    train = pairs.join(loans, ["gst_cmp_id", "member_id"], "left").withColumn("label", F.coalesce("took", F.lit(0.0)))
+    labelled = pairs.join(loans, ["gst_cmp_id", "member_id"], "left").withColumn("label", F.coalesce("took", F.lit(0.0)))
     # Every pipeline stage reads the training set; it is built once and cut from its lineage.
-    train = checkpointed(train)
+    train = checkpointed(with_finances(labelled, profiles))
     history = merged.where(F.col("gst_enviado") & (F.col("gst_fecha") < F.lit(first_day))).groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("gst_abierto", F.lit(False))).alias("o"))
     snap = snapshot_rows(members.where(F.col("Periodo") == F.lit(period)))
@@ -142,5 +158,5 @@ def placement_propensity(merged: DataFrame, placements: DataFrame, campaigns: Da
         F.log1p(F.coalesce("n", F.lit(0))).alias("prior_contacts_log"),
         F.coalesce(F.try_divide(F.col("o").cast("double"), F.col("n").cast("double")), F.lit(0.0)).alias("prior_open_rate"),
     )
-    model = _fit(_pipeline(["segment"], NUMERIC, "label", seed), train)
-    return _score(model, audience).select("member_id", "segment", "preapproved", "score")
+    model = _fit(_pipeline(["segment", "employment"], NUMERIC + FINANCES, "label", seed), train)
+    return _score(model, with_finances(audience, profiles)).select("member_id", "segment", "preapproved", "score")

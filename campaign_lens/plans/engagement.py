@@ -136,8 +136,8 @@ def response_propensity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def placement_propensity_job(spark: SparkSession, base_dir: str, period: int = 202406) -> DataFrame:
     """Loan propensity of the period's members if contacted."""
-    t = load_tables(spark, base_dir, ("placements", "campaigns", "members"))
-    return M.placement_propensity(merged_contacts(spark, base_dir), t["placements"], t["campaigns"], t["members"], period)
+    t = load_tables(spark, base_dir, ("placements", "campaigns", "members", "credit_profiles"))
+    return M.placement_propensity(merged_contacts(spark, base_dir), t["placements"], t["campaigns"], t["members"], t["credit_profiles"], period)
 
 
 # --- reference SQL (DuckDB) of the engagement reports -------------------------------------------

@@ -269,6 +269,18 @@ PLACEMENTS = TableContract(
     key=("eco_cmp_id", "eco_nom_rut", "eco_canal"),
 )
 
+# Members' finances on one day. It has no bounded columns.
+CREDIT_PROFILES = TableContract(
+    "credit_profiles",
+    (
+        _c("Afiliado_Rut", "bigint", False),
+        _c("Renta_Mensual", "bigint"),
+        _c("Deuda_Vigente", "bigint"),
+        _c("Consultas_Credito", "int"),
+        _c("Situacion_Laboral", "text"),
+    ),
+)
+
 CONTRACTS: dict[str, TableContract] = {
     t.name: t
     for t in (
@@ -286,6 +298,7 @@ CONTRACTS: dict[str, TableContract] = {
         CONTACTS,
         MAIL_LOG,
         PLACEMENTS,
+        CREDIT_PROFILES,
     )
 }
 

@@ -11,6 +11,7 @@ from campaign_lens.functions.ids import member_id_of
 from campaign_lens.operators import audience as A
 from campaign_lens.operators import engagement as E
 from campaign_lens.operators import validation as V
+from campaign_lens.operators.models import roc_auc, with_finances
 from campaign_lens.plans import audience as PA
 from campaign_lens.plans import engagement as PE
 from campaign_lens.plans import quality as PQ
@@ -107,6 +108,22 @@ def test_placement_propensity_scores_the_snapshot(spark, small_dir):
     assert rows_of(a) == rows_of(b)
 
 
+def test_placement_propensity_ranks_later_borrowers_first(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    later = spark.read.parquet(os.path.join(base, "placements.parquet")).where(F.col("eco_fecha_colocacion") >= F.lit(dt.date(2024, 7, 1)))
+    borrowed = later.select(member_id_of("eco_nom_rut").alias("member_id")).distinct().withColumn("label", F.lit(1.0))
+    scored = PE.placement_propensity_job(spark, base).join(borrowed, "member_id", "left").fillna(0.0, ["label"])
+    assert roc_auc(scored) >= 0.62
+
+
+def test_missing_finances_are_flagged(spark):
+    profiles = spark.createDataFrame([(1, 0, None, 3, " indefinido "), (2, None, 5, None, None)],
+                                     "Afiliado_Rut long, Renta_Mensual long, Deuda_Vigente long, Consultas_Credito int, Situacion_Laboral string")
+    got = with_finances(spark.createDataFrame([(1,), (2,), (3,), (None,)], "member_id long"), profiles)
+    rows = {r["member_id"]: (r["employment"], r["income"], r["enquiries"], r["no_income"], r["no_debt"], r["no_enquiries"]) for r in got.collect()}
+    assert rows == {1: ("INDEFINIDO", 0, 3, 0, 1, 0), 2: ("UNKNOWN", 0, 0, 1, 0, 1), 3: ("UNKNOWN", 0, 0, 1, 1, 1), None: ("UNKNOWN", 0, 0, 1, 1, 1)}
+
+
 def test_mail_updates_fold_into_contacts(spark, small_dir):
     out = PE.mail_updates_to_contacts_job(spark, small_dir)
     merged = E.merge_contacts(spark.read.parquet(os.path.join(small_dir, "contacts.parquet")))
