@@ -210,15 +210,15 @@ def overlapping_campaign_pairs(campaigns: DataFrame) -> DataFrame:
 def campaign_overlap_members(campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
     """For overlapping campaign pairs: distinct members sent contacts by both.
 
-    Each sent (campaign, member) pair is repeated for the later campaigns that
-    overlap its own, and met with the plain sent list on (later campaign,
-    member). The pair table is derived from the catalogue and its size is
-    bounded by the catalogue squared.
+    The sent list meets itself on the member, and the pairs of campaigns found
+    are counted at once, before any shuffle. What is shuffled is therefore the
+    sent list and the counts, however many campaigns overlap. A member has at
+    most one row per campaign, so its pairs are bounded by the catalogue squared.
     """
     pairs = broadcast_if_small(overlapping_campaign_pairs(campaigns))
     sent = sent_members(contacts)
-    side_a = sent.join(pairs.select("cmp_a", "cmp_b"), sent["cmp_id"] == pairs["cmp_a"]).select("cmp_a", "cmp_b", "member_id")
-    side_b = sent.select(F.col("cmp_id").alias("cmp_b"), "member_id")
-    shared = side_a.join(side_b, ["cmp_b", "member_id"]).groupBy("cmp_a", "cmp_b").agg(
+    side_a = sent.select("member_id", F.col("cmp_id").alias("cmp_a"))
+    side_b = sent.select("member_id", F.col("cmp_id").alias("cmp_b"))
+    shared = side_a.join(side_b, "member_id").where(F.col("cmp_a") < F.col("cmp_b")).groupBy("cmp_a", "cmp_b").agg(
         F.count(F.lit(1)).cast("bigint").alias("shared_members"))
     return pairs.join(shared, ["cmp_a", "cmp_b"]).select("cmp_a", "cmp_b", "overlap_days", "shared_members")

@@ -65,6 +65,33 @@ def test_campaigns_without_a_near_end_overlap(spark):
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, 3)]
 
 
+def _rows_shuffled(node) -> int:
+    """Rows written to all exchanges of an executed plan without adaptive stages."""
+    written = node.metrics().get("shuffleRecordsWritten")
+    children = node.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(_rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_overlapping_campaigns_do_not_multiply_shuffled_contacts(spark):
+    """1,000 members with two contacts each, from 20 campaigns that all run at once."""
+    schema, n = CONTRACTS["contacts"].schema, 20
+    sent = spark.range(2000).select(((F.col("id") + F.floor(F.col("id") / 1000)) % n).alias("gst_cmp_id"), (F.col("id") % 1000 + 1).cast("string").alias("gst_nom_rut"), F.lit(True).alias("gst_enviado"))
+    contacts = sent.select(*[f.name if f.name in sent.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = C.campaign_overlap_members(_campaigns(spark, [(i, 20240101, 20240131) for i in range(n)]), contacts)
+        got = sorted(map(tuple, found.collect()))
+        shuffled = _rows_shuffled(found._jdf.queryExecution().executedPlan())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted([(i, i + 1, 31, 50) for i in range(n - 1)] + [(0, n - 1, 31, 50)])
+    assert 2000 <= shuffled < 5 * 2000
+
+
 def test_members_without_a_period_are_not_dropped(spark, tmp_dir):
     members = spark.createDataFrame([(None, 1), (202401, 2)], "Periodo int, Afiliado_Rut int")
     with pytest.raises(ValueError):
