@@ -32,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_id_text(c: Column | str) -> Column:
     """Trim, upper-case and drop the thousands dots of a text id."""
-    return F.regexp_replace(F.upper(F.trim(_col(c))), r"\.", "")
+    return F.replace(F.upper(F.trim(_col(c))), F.lit("."), F.lit(""))
 
 
 def member_id_of(c: Column | str) -> Column:
@@ -40,9 +40,8 @@ def member_id_of(c: Column | str) -> Column:
 
     Bare digits are all body, even when the last one really is a check digit.
     """
-    # One regex pass: the body group is empty text when the pattern does not match.
-    body = F.regexp_extract(clean_id_text(c), ID_PATTERN, 1)
-    return F.when(body != "", body.cast("bigint"))
+    # One regex pass: the body group is empty text, so no number, when the pattern does not match.
+    return F.regexp_extract(clean_id_text(c), ID_PATTERN, 1).try_cast("bigint")
 
 
 def given_check_digit(c: Column | str) -> Column:

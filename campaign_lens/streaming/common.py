@@ -1,8 +1,7 @@
 """Shared pieces of the streaming jobs.
 
-Each job keeps its progress (source offsets and aggregation state) in a
-checkpoint location, and its sink writes one folder per micro-batch id with
-overwrite semantics. Structured Streaming replays a batch id with the same
+Each job keeps its progress (source offsets) in a checkpoint location, and its
+sink writes one folder per micro-batch id with overwrite semantics. Structured Streaming replays a batch id with the same
 input after a failure, so a replay rewrites its own folder and nothing is
 counted twice. The merges are order-free and idempotent (any-true, earliest,
 largest), so the current state is the fold of all change folders. From time to

@@ -5,9 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from campaign_lens.operators.engagement import CONTACT_KEY, contact_updates, fold_contacts
+from campaign_lens.operators.engagement import fold_contacts, merge_contacts
 from campaign_lens.streaming.common import SNAPSHOT_BATCHES, batch_folder, compact, drain, read_changes, read_table_stream
 
 STATE_SCHEMA = ("gst_cmp_id bigint, member_id bigint, gst_canal string, gst_fecha timestamp_ntz, gst_enviado boolean, "
@@ -18,24 +17,18 @@ def run_contacts_upsert_stream(spark: SparkSession, source_dir: str, out_dir: st
                                max_files_per_trigger: int | None = None, snapshot_batches: int = SNAPSHOT_BATCHES) -> None:
     """Fold the contact files available in ``source_dir`` into the keyed table and stop (resumable).
 
-    A streaming aggregation on the contact key keeps each key's merged state in
-    the state store; every micro-batch writes the keys it changed, with their
-    full merged values, to ``<out_dir>/changes/batch_id=N``, and every
-    ``snapshot_batches`` batches the whole table is stored anew. Late, repeated
-    and out-of-order updates are absorbed by the merge itself.
+    Every micro-batch writes the merged values of its own contacts to
+    ``<out_dir>/changes/batch_id=N``, and every ``snapshot_batches`` batches the
+    whole table is stored anew. Late, repeated and out-of-order updates are
+    absorbed by the merge itself. The stream itself keeps no state.
     """
-    updates = contact_updates(read_table_stream(spark, "contacts", source_dir, max_files_per_trigger))
-    state = updates.groupBy(*CONTACT_KEY).agg(
-        F.min("gst_fecha").alias("gst_fecha"), F.bool_or("gst_enviado").alias("gst_enviado"),
-        F.max("gst_recibido").alias("gst_recibido"), F.bool_or("gst_abierto").alias("gst_abierto"),
-        F.bool_or("gst_click").alias("gst_click"), F.bool_or("gst_desuscrito").alias("gst_desuscrito"))
     root = os.path.join(out_dir, "changes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        merge_contacts(batch).drop("gst_nom_rut").write.mode("overwrite").parquet(batch_folder(root, batch_id))
         compact(batch.sparkSession, root, STATE_SCHEMA, fold_contacts, batch_id, snapshot_batches)
 
-    drain(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint_dir)
+    drain(read_table_stream(spark, "contacts", source_dir, max_files_per_trigger).writeStream.foreachBatch(sink), checkpoint_dir)
 
 
 def keyed_contacts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lens.functions.dates import decode_yyyymmdd
 from campaign_lens.functions.ids import member_id_of, rut_text
 from campaign_lens.functions.text import is_set
-from campaign_lens.operators.engagement import mail_roster_metrics
+from campaign_lens.operators.engagement import collapse_mail_log, mail_roster_metrics
+from campaign_lens.operators.sizing import broadcast_if_small
 from campaign_lens.streaming.common import SNAPSHOT_BATCHES, batch_folder, compact, drain, read_changes, read_table_stream
 
 MEMBER_STATE_SCHEMA = ("ges_nomina int, member_id bigint, sent boolean, opened boolean, clicked boolean, bounced boolean, "
@@ -23,22 +23,6 @@ BLACKLIST_COLUMNS = ("Afiliado_Rut", "Camp_Id", "Nomina_Id", "Email")
 OPENING = "opening"
 
 
-def _member_state_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation per (roster, member): the state store keeps each pair's running state."""
-    m = stream.select(
-        "ges_nomina", member_id_of("ges_afiliado_rut").alias("member_id"),
-        is_set("ges_envio").alias("s"), is_set("ges_abierto").alias("o"), is_set("ges_click").alias("c"),
-        is_set("ges_rebotado").alias("b"), is_set("ges_desuscrito").alias("u"),
-        "ges_fecha_envio", decode_yyyymmdd("ges_fecha_accion").alias("action_date"),
-    ).where(F.col("member_id").isNotNull())
-    return m.groupBy("ges_nomina", "member_id").agg(
-        F.bool_or("s").alias("sent"), F.bool_or("o").alias("opened"), F.bool_or("c").alias("clicked"),
-        F.bool_or("b").alias("bounced"), F.bool_or("u").alias("unsubscribed"),
-        F.min("ges_fecha_envio").alias("first_send_date"),
-        F.min("action_date").alias("first_action_date"), F.max("action_date").alias("last_action_date"),
-    )
-
-
 def fold_member_states(states: DataFrame) -> DataFrame:
     return states.groupBy("ges_nomina", "member_id").agg(
         *[F.bool_or(c).alias(c) for c in ("sent", "opened", "clicked", "bounced", "unsubscribed")],
@@ -50,33 +34,25 @@ def run_mail_metrics_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             max_files_per_trigger: int | None = None, snapshot_batches: int = SNAPSHOT_BATCHES) -> None:
     """Process the mail_log files available in ``source_dir`` and stop (resumable).
 
-    Each micro-batch writes the changed (roster, member) states to
+    Each micro-batch writes the (roster, member) states of its own rows to
     ``<out_dir>/member_state/batch_id=N`` and the refreshed metrics of the
     rosters it touched to ``<out_dir>/metrics/batch_id=N``. The refresh reads
     the latest snapshot of all states, stored every ``snapshot_batches`` batches,
     and the changes since, so its cost does not grow with the stream's history.
+    The stream itself keeps no state.
     """
     states_root = os.path.join(out_dir, "member_state")
     metrics_root = os.path.join(out_dir, "metrics")
-    columns = [c.split()[0] for c in MEMBER_STATE_SCHEMA.split(", ")]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        # The micro-batch is used twice; a lost block is recomputed from the source offsets.
-        changes = batch.select(*columns).persist()
-        try:
-            changes.write.mode("overwrite").parquet(batch_folder(states_root, batch_id))
-            touched = changes.select("ges_nomina").distinct()
-            log = read_changes(spark_, states_root, MEMBER_STATE_SCHEMA)
-            current = fold_member_states(log.join(touched, "ges_nomina", "left_semi"))
-            mail_roster_metrics(current).write.mode("overwrite").parquet(batch_folder(metrics_root, batch_id))
-        finally:
-            changes.unpersist()
-        compact(spark_, states_root, MEMBER_STATE_SCHEMA, fold_member_states, batch_id, snapshot_batches)
-
-    writer = _member_state_updates(read_table_stream(spark, "mail_log", source_dir, max_files_per_trigger)).writeStream.outputMode(
-        "update").foreachBatch(sink)
-    drain(writer, checkpoint_dir)
+        changes = batch_folder(states_root, batch_id)
+        collapse_mail_log(batch).write.mode("overwrite").parquet(changes)
+        touched = spark.read.schema(MEMBER_STATE_SCHEMA).parquet(changes).select("ges_nomina").distinct()
+        states = read_changes(spark, states_root, MEMBER_STATE_SCHEMA).join(broadcast_if_small(touched), "ges_nomina", "left_semi")
+        mail_roster_metrics(fold_member_states(states)).write.mode("overwrite").parquet(batch_folder(metrics_root, batch_id))
+        compact(spark, states_root, MEMBER_STATE_SCHEMA, fold_member_states, batch_id, snapshot_batches)
+
+    drain(read_table_stream(spark, "mail_log", source_dir, max_files_per_trigger).writeStream.foreachBatch(sink), checkpoint_dir)
 
 
 def mail_metrics_state(spark: SparkSession, out_dir: str) -> DataFrame:

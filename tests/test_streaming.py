@@ -87,3 +87,18 @@ def test_late_contacts_join_sessions(spark, tmp_dir):
     assert land("a", [(1, "5", "SMS", 0), (1, "5", "MAIL", 300)]) == {(5, 0, 0, 1), (5, 300, 300, 1)}
     assert land("b", [(1, "7", "SMS", 0), (2, "7", "SMS", 168)]) == {(5, 0, 0, 1), (5, 300, 300, 1), (7, 0, 0, 1), (7, 168, 168, 1)}
     assert land("c", [(1, "5-1", "sms ", 150), (1, "5", "SMS", 0), (9, "7", "SMS", 335)]) == {(5, 0, 300, 2), (7, 0, 0, 1), (7, 168, 335, 2)}
+
+
+def test_batches_store_only_their_own_rows(spark, small_dir, tmp_dir):
+    """No state of earlier members or contacts is loaded, kept or written again when more files arrive."""
+    for table, run, changes, fold in (
+        ("mail_log", run_mail_metrics_stream, "member_state", E.collapse_mail_log),
+        ("contacts", run_contacts_upsert_stream, "changes", lambda rows: E.merge_contacts(rows).drop("gst_nom_rut")),
+    ):
+        rows, root = spark.read.parquet(f"{small_dir}/{table}.parquet"), os.path.join(tmp_dir, table)
+        half = F.pmod(F.xxhash64(*rows.columns), F.lit(2))
+        for i in range(2):
+            rows.where(half == i).write.parquet(f"{root}/in/part_{i}")
+            run(spark, f"{root}/in/part_*", f"{root}/out", f"{root}/ckpt")
+            assert rows_of(spark.read.parquet(batch_folder(f"{root}/out/{changes}", i))) == rows_of(fold(rows.where(half == i)))
+        assert not os.path.exists(f"{root}/ckpt/state")
